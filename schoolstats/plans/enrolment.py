@@ -18,7 +18,8 @@ def build_enrolment_facts(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     path = f"{src.store}/enrolment_facts"
     write_partitions(src.facts(None), path, ["ayid"])
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return (spark.read.parquet(path).withColumn("ayid", F.col("ayid").cast("int"))
+            .select(*FACT_COLUMNS))
 
 
 def area_enrolment_rollup(spark: SparkSession, root: str) -> DataFrame:
