@@ -40,7 +40,7 @@ def parse_visit_date(text: Column) -> Column:
                  .when(year.cast("int") < 50, year.cast("int") + 2000)
                  .otherwise(year.cast("int") + 1900))
     iso = F.format_string("%04d-%s-%s", full_year, month, day)
-    return F.when(t.rlike(_DAY_FIRST), F.try_to_date(iso, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(_DAY_FIRST), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def strip_controls(c: Column) -> Column:
