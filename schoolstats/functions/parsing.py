@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # WKT point, optionally prefixed by an SRID: SRID=4326;POINT(lon lat)
 _POINT = (r"^(?:SRID=\d+;)?POINT\s*\(\s*([-+]?\d+(?:\.\d+)?)\s+"
-          r"([-+]?\d+(?:\.\d+)?)\s*\)$")
+          r"([-+]?\d+(?:\.\d+)?)\s*\)\z")
 
 # Day-first date: day and month of one or two digits, year of two or four.
 _DAY_FIRST = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})$"

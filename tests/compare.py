@@ -41,7 +41,7 @@ def norm(v, digits=6):
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "tolist"):
