@@ -107,3 +107,90 @@ def top_languages(counts: DataFrame, k: int = 4, other: str = "Other",
                                    .orderBy(F.col("num").desc(), F.col("mt").asc()))
     return rows.select("school_id", "mt", F.col("num").cast("long").alias("num"),
                        position.alias("position"))
+
+
+def enrolled_students(enrolment: DataFrame, classroom: DataFrame, school: DataFrame) -> DataFrame:
+    """Distinct (stuid, school_id, ayid) of enrolment rows with status 1 in a
+    classroom of a school; repeats and sections collapse."""
+    rooms = classroom.select(F.col("id").alias("clid"), F.col("sid").alias("school_id"))
+    schools = school.select(F.col("id").alias("school_id")).distinct()
+    return (enrolment.where(F.col("status") == 1).select("stuid", "clid", "ayid")
+            .join(rooms, "clid").join(schools, "school_id")
+            .select("stuid", "school_id", "ayid").distinct())
+
+
+def year_over_year(enrolled: DataFrame, first_year: DataFrame) -> DataFrame:
+    """Students per (school, ayid) beside the previous year's count and the change.
+
+    ``first_year`` is a one-row frame (``_first``), the earliest year of the
+    table; it is broadcast, its size being one row whatever the data. The
+    previous count is NULL only when the previous year is before it.
+    """
+    counts = enrolled.groupBy("school_id", "ayid").agg(F.count(F.lit(1)).alias("students"))
+    prev = counts.select("school_id", (F.col("ayid") + 1).alias("ayid"),
+                         F.col("students").alias("_prev"))
+    one_row = F.broadcast(first_year.withColumn("_k", F.lit(0)))
+    rows = (counts.join(prev, ["school_id", "ayid"], "left").withColumn("_k", F.lit(0))
+            .join(one_row, "_k"))
+    prev_students = F.when(F.col("ayid") - 1 >= F.col("_first"), F.coalesce("_prev", F.lit(0)))
+    return rows.select("school_id", "ayid", F.col("students").cast("long"),
+                       prev_students.cast("long").alias("prev_students"),
+                       (F.col("students") - prev_students).cast("long").alias("change"))
+
+
+def retention(enrolled: DataFrame, years: DataFrame) -> DataFrame:
+    """Of each school's students in year y, how many are enrolled there in y + 1,
+    only elsewhere, or nowhere; for the years y whose next year the table holds.
+    ``years`` lists the ayid values present in the table."""
+    base = enrolled.join(years.select((F.col("ayid") - 1).alias("ayid")).distinct(), "ayid",
+                         "left_semi")
+    same = enrolled.select("stuid", "school_id", (F.col("ayid") - 1).alias("ayid"),
+                           F.lit(1).alias("_stay"))
+    anywhere = (enrolled.select("stuid", (F.col("ayid") - 1).alias("ayid")).distinct()
+                .withColumn("_any", F.lit(1)))
+    flagged = (base.join(same, ["stuid", "school_id", "ayid"], "left")
+               .join(anywhere, ["stuid", "ayid"], "left"))
+    out = flagged.groupBy("school_id", "ayid").agg(
+        F.count(F.lit(1)).alias("cohort"), F.count("_stay").alias("stayed"),
+        F.count(F.when(F.col("_stay").isNull() & F.col("_any").isNotNull(), 1)).alias("moved"))
+    return out.select("school_id", "ayid", F.col("cohort").cast("long"),
+                      F.col("stayed").cast("long"), F.col("moved").cast("long"),
+                      (F.col("cohort") - F.col("stayed") - F.col("moved")).cast("long").alias("dropped"),
+                      (F.col("stayed") / F.col("cohort")).alias("retention"))
+
+
+def medium_mismatch(facts: DataFrame, school: DataFrame) -> DataFrame:
+    """Per school with a medium: enrolled students with a known mother tongue and
+    how many of them have one other than the medium (blanks trimmed, case
+    ignored)."""
+    media = school.where(F.col("moi").isNotNull()).select(F.col("id").alias("school_id"), "moi").distinct()
+    differs = F.lower(F.btrim("mt", F.lit(" "))) != F.lower(F.btrim("moi", F.lit(" ")))
+    rows = facts.join(media, "school_id").groupBy("school_id", "moi").agg(
+        F.coalesce(F.sum(F.when(F.col("mt").isNotNull(), F.col("num"))), F.lit(0)).alias("students"),
+        F.coalesce(F.sum(F.when(F.col("mt").isNotNull() & differs, F.col("num"))), F.lit(0))
+        .alias("mismatched"))
+    return rows.select("school_id", "moi", F.col("students").cast("long"),
+                       F.col("mismatched").cast("long"),
+                       F.when(F.col("students") > 0, F.col("mismatched") / F.col("students"))
+                       .alias("share"))
+
+
+def class_sizes(enrolment: DataFrame, classroom: DataFrame) -> DataFrame:
+    """Distinct enrolled students per class section and year."""
+    rooms = classroom.select(F.col("id").alias("clid"), F.col("sid").alias("school_id"),
+                             F.btrim("name", F.lit(" ")).alias("cohort"), "section")
+    return (enrolment.where(F.col("status") == 1).groupBy("clid", "ayid")
+            .agg(F.count_distinct("stuid").alias("students"))
+            .join(rooms, "clid")
+            .select(F.col("clid").alias("class_id"), "ayid", "school_id", "cohort", "section",
+                    F.col("students").cast("long")))
+
+
+def by_category(facts: DataFrame, dim: DataFrame, school: DataFrame) -> DataFrame:
+    """Schools and students per district, school category and management."""
+    kinds = school.select(F.col("id").alias("school_id"), "cat", "mgmt").distinct()
+    per_school = facts.groupBy("school_id").agg(F.sum("num").alias("students"))
+    return (per_school.join(dim.select("school_id", "district_id"), "school_id").join(kinds, "school_id")
+            .groupBy("district_id", "cat", "mgmt")
+            .agg(F.count(F.lit(1)).cast("long").alias("num_schools"),
+                 F.sum("students").cast("long").alias("students")))

@@ -71,3 +71,36 @@ def mother_tongue_counts(spark: SparkSession, root: str) -> DataFrame:
 def top_languages(spark: SparkSession, root: str) -> DataFrame:
     """Each school's four largest mother tongues, the rest folded into Others."""
     return ops.top_languages(ops.mother_tongue_counts(Sources(spark, root).facts()))
+
+
+def enrolment_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolled students per school and year beside the previous year's count."""
+    src = Sources(spark, root)
+    enrolled = ops.enrolled_students(src.enrolment, src.classroom, src.school)
+    first = src.enrolment.agg(F.min("ayid").alias("_first"))
+    return ops.year_over_year(enrolled, first)
+
+
+def student_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of a school's students stay, move or drop out the next year."""
+    src = Sources(spark, root)
+    enrolled = ops.enrolled_students(src.enrolment, src.classroom, src.school)
+    return ops.retention(enrolled, src.enrolment.select("ayid"))
+
+
+def medium_mother_tongue_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose mother tongue differs from the school's medium, per school."""
+    src = Sources(spark, root)
+    return ops.medium_mismatch(src.facts(), src.school)
+
+
+def class_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolled students in every class section and year."""
+    src = Sources(spark, root)
+    return ops.class_sizes(src.enrolment, src.classroom)
+
+
+def enrolment_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Schools and students per district, category and management."""
+    src = Sources(spark, root)
+    return ops.by_category(src.facts(), src.dim, src.school)
