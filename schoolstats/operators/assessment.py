@@ -150,3 +150,69 @@ def programmes_in_scope(bands: DataFrame, dim: DataFrame, rounds: DataFrame,
                                                         F.col("pid"))
     return scoped.select("level", "entity_id", "pid", label.alias("label"),
                          F.row_number().over(w).alias("position"))
+
+
+def round_scores(values: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Each student's pooled score and band in the first and in the last round of
+    every programme with two or more start dates: (stuid, pid, ayid, kind,
+    score, band), kind being ``first`` or ``last``."""
+    from schoolstats.operators.scores import pooled_scores
+
+    spans = rounds.where(F.col("num_starts") >= 2).select(
+        "assessment_id", "pid", "ayid",
+        F.explode(F.array_compact(F.array(F.when(F.col("is_first"), F.lit("first")),
+                                          F.when(F.col("is_last"), F.lit("last"))))).alias("kind"))
+    pooled = values.join(spans, "assessment_id")
+    return pooled_scores(pooled, ["stuid", "pid", "ayid", "kind"]).select(
+        "stuid", "pid", "ayid", "kind", "score", "band")
+
+
+def first_and_last(scores: DataFrame) -> DataFrame:
+    """Students scored in both rounds of a programme, one row each."""
+    first = scores.where(F.col("kind") == "first").select(
+        "stuid", "pid", "ayid", F.col("score").alias("first_score"), F.col("band").alias("from_band"))
+    last = scores.where(F.col("kind") == "last").select(
+        "stuid", "pid", F.col("score").alias("last_score"), F.col("band").alias("to_band"))
+    return first.join(last, ["stuid", "pid"])
+
+
+def band_transitions(both: DataFrame) -> DataFrame:
+    return both.groupBy("pid", "from_band", "to_band").agg(F.count(F.lit(1)).cast("long").alias("num"))
+
+
+def learning_gain(both: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Mean first and last round score per school and programme. ``memberships``:
+    distinct (stuid, ayid, school_id) from enrolment rows of any status."""
+    rows = both.join(memberships, ["stuid", "ayid"])
+    return (rows.groupBy("school_id", "pid")
+            .agg(F.count(F.lit(1)).cast("long").alias("num_students"),
+                 F.avg("first_score").alias("mean_first"), F.avg("last_score").alias("mean_last"))
+            .withColumn("gain", F.col("mean_last") - F.col("mean_first")))
+
+
+def question_difficulty(values: DataFrame) -> DataFrame:
+    """Per question: students with a usable value, mean fraction of the maximum,
+    and shares at full and at zero marks (compared exactly)."""
+    fraction = F.col("earned").cast("double") / F.col("possible").cast("double")
+    return values.groupBy(F.col("qid"), "assessment_id").agg(
+        F.count(F.lit(1)).cast("long").alias("num_students"),
+        F.avg(fraction).alias("mean_fraction"),
+        F.avg(F.when(F.col("earned") == F.col("possible"), 1.0).otherwise(0.0)).alias("share_full"),
+        F.avg(F.when(F.col("earned") == 0, 1.0).otherwise(0.0)).alias("share_zero"))
+
+
+def participation(enrolled: DataFrame, assessed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Distinct enrolled and assessed students per (pid, level, entity), and their
+    ratio. Both inputs hold (pid, stuid, school_id)."""
+    chain = dim.select("school_id", "cluster_id", "block_id", "district_id")
+
+    def per_entity(df: DataFrame, name: str) -> DataFrame:
+        return (explode_levels(df.join(chain, "school_id"))
+                .groupBy("pid", "level", "entity_id").agg(F.count_distinct("stuid").alias(name)))
+
+    rows = per_entity(enrolled, "enrolled").join(per_entity(assessed, "assessed"),
+                                                 ["pid", "level", "entity_id"], "full")
+    e = F.coalesce("enrolled", F.lit(0)).cast("long")
+    a = F.coalesce("assessed", F.lit(0)).cast("long")
+    return rows.select("pid", "level", "entity_id", e.alias("enrolled"), a.alias("assessed"),
+                       F.when(e > 0, a / e).alias("participation"))

@@ -164,3 +164,70 @@ def gender_gap_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Girls' minus boys' share in the top two bands per round and area."""
     r = Results(spark, root)
     return ops.gender_gap(r.leveled(r.bands), r.leveled(r.assessed))
+
+
+def _first_and_last(s: Sources) -> DataFrame:
+    values = scores.usable_values(s.student_eval, s.question)
+    return ops.first_and_last(ops.round_scores(values, ops.programme_rounds(s.assessment)))
+
+
+def band_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How students moved between bands from a programme's first round to its last."""
+    return ops.band_transitions(_first_and_last(Sources(spark, root)))
+
+
+def school_learning_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score gain per school and programme for students scored in both rounds."""
+    s = Sources(spark, root)
+    rooms = s.classroom.select(F.col("id").alias("clid"), F.col("sid").alias("school_id"))
+    schools = s.school.select(F.col("id").alias("school_id")).distinct()
+    members = (s.enrolment.select("stuid", "clid", "ayid").join(rooms, "clid").join(schools, "school_id")
+               .select("stuid", "ayid", "school_id").distinct())
+    return ops.learning_gain(_first_and_last(s), members).select(
+        "school_id", "pid", "num_students", "mean_first", "mean_last", "gain")
+
+
+def question_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """How hard each question was."""
+    s = Sources(spark, root)
+    return ops.question_difficulty(scores.usable_values(s.student_eval, s.question))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of student scores per assessment; counts are exact.
+    ``accuracy`` bounds the rank error at 1/accuracy of the count."""
+    s = Sources(spark, root)
+    q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
+    return (scores.student_scores(s.student_eval, s.question).groupBy("assessment_id")
+            .agg(F.count(F.lit(1)).cast("long").alias("num_scores"), q.alias("_q"))
+            .select("assessment_id", "num_scores", F.col("_q")[0].alias("p25"),
+                    F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
+
+
+def _assessed_detail(r: Results) -> DataFrame:
+    s = r.src
+    return scores.assessed_students(s.student_eval, s.question, s.assessment, s.student,
+                                    s.enrolment, r.classes)
+
+
+def approx_assessed_students_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct students assessed per district and programme."""
+    r = Results(spark, root)
+    rows = (_assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
+            .join(r.src.dim.select("school_id", "district_id"), "school_id"))
+    return rows.groupBy("pid", "district_id").agg(
+        F.approx_count_distinct("stuid", 0.01).cast("long").alias("approx_students"))
+
+
+def programme_participation_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Share of enrolled students that each programme assessed, per area."""
+    r = Results(spark, root)
+    programmes = r.rounds.select("pid", "ayid", F.col("programme_type").alias("area_type")).distinct()
+    enrolled = (r.src.enrolment.where(F.col("status") == 1)
+                .select("stuid", "ayid", F.col("clid").alias("class_id"))
+                .join(r.classes, "class_id")
+                .join(programmes, ["ayid", "area_type"])
+                .select("pid", "stuid", "school_id"))
+    assessed = (_assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
+                .select("pid", "stuid", "school_id"))
+    return ops.participation(enrolled, assessed, r.src.dim)

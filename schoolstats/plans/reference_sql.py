@@ -16,3 +16,8 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def exact_statement(name: str) -> str:
+    """The exact result an approximate job estimates."""
+    return (_SQL_DIR / "exact" / f"{name}.sql").read_text()
