@@ -209,3 +209,20 @@ def questionnaire(questions: DataFrame) -> DataFrame:
         "hiertype", "question_id", "position", "qtext", "qfield", "qtype",
         (F.col("_pos") + 1).cast("int").alias("option_pos"),
         F.col("_opt.field").alias("option_field"), F.col("_opt.label").alias("option_label"))
+
+
+def stored_visits(visits: DataFrame) -> DataFrame:
+    """Visit rows as stored: the report id as a stable visit id, the school id as a
+    long, normalised header fields, arrival time and moderation flag."""
+    normalised = normalise_visits(visits).drop("form_type")
+    flags = visits.select("submission_id", (F.coalesce(F.col("verified") == "Y", F.lit(False)))
+                          .alias("verified"))
+    return normalised.join(flags, "submission_id").select(
+        F.col("submission_id").alias("visit_id"), digits_id(F.col("schoolid")).alias("school_id"),
+        "name", "email", "telephone", "date_text", "visit_date", "comments", "received_at",
+        "verified")
+
+
+def school_key_or_null(c="schoolid"):
+    """Trimmed school id text; empty becomes NULL so all keyless reports group together."""
+    return F.nullif(school_key(c), F.lit(""))
