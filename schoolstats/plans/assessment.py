@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from schoolstats.operators import assessment as ops
 from schoolstats.operators import scores
 from schoolstats.plans.inputs import Sources
-from schoolstats.sources.sinks import write_partitions
+from schoolstats.sources.sinks import export_json, write_partitions
 
 FACT_KEYS = ["school_id", "assessment_id", "class_id", "sex", "mt"]
 ROUND = ops.ROUND
@@ -231,3 +231,53 @@ def programme_participation_by_area(spark: SparkSession, root: str) -> DataFrame
     assessed = (_assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
                 .select("pid", "stuid", "school_id"))
     return ops.participation(enrolled, assessed, r.src.dim)
+
+
+def _nested(df: DataFrame, keys: list[str], name: str, order: list[str], fields: list[str]) -> DataFrame:
+    """One row per ``keys`` with ``name``: the rows' ``fields`` as an array of
+    structs sorted by ``order``. Groups are one report's section, a few dozen rows."""
+    sorted_rows = F.sort_array(F.collect_list(F.struct(*order, *fields)))
+    return (df.groupBy(*keys).agg(sorted_rows.alias("_rows"))
+            .select(*keys, F.transform("_rows", lambda r: F.struct(
+                *[r[f].alias(f) for f in order + fields])).alias(name)))
+
+
+def assessment_report(spark: SparkSession, root: str) -> DataFrame:
+    """One nested report per programme and entity: cohort sizes at baseline,
+    baseline band shares overall, by gender and by mother tongue, band shares in
+    every round, and for schools the same shares of their cluster, block and
+    district. Exported as one JSON document per report."""
+    r = Results(spark, root)
+    keys = ["pid", "level", "entity_id"]
+    base_a, base_b = r.baseline(r.assessed), r.baseline(r.bands)
+    all_a, all_b = r.leveled(r.assessed), r.leveled(r.bands)
+    cohorts = ops.cohort_counts(base_a).where(F.col("cohort").isNotNull())
+    totals = ops.cohort_counts(base_a).where(F.col("cohort").isNull()).select(
+        *keys, F.struct("boys", "girls", "total").alias("assessed_at_baseline"))
+    baseline = ops.band_shares(base_b, base_a, [*keys, "cohort"])
+    by_gender = ops.band_shares(ops.gender_split(base_b), ops.gender_split(base_a),
+                                [*keys, "cohort", "gender"])
+    by_language = ops.band_shares(base_b, base_a, [*keys, "cohort", "mt"])
+    progress = ops.band_shares(all_b, all_a, [*keys, "cohort", *ROUND])
+    peers = ops.peer_comparison(progress, r.src.dim).select(
+        "pid", F.lit("school").alias("level"), F.col("school_id").alias("entity_id"), "cohort",
+        *ROUND, "peer_level", "peer_id", "band", "pct")
+    sections = [
+        _nested(cohorts, keys, "cohorts", ["cohort"], ["boys", "girls", "total"]),
+        _nested(baseline, keys, "baseline", ["cohort", "band"], ["num", "den", "pct"]),
+        _nested(by_gender, keys, "baseline_by_gender", ["cohort", "gender", "band"], ["pct"]),
+        _nested(by_language.withColumn("mt", F.coalesce("mt", F.lit("Not recorded"))), keys,
+                "baseline_by_language", ["cohort", "mt", "band"], ["pct"]),
+        _nested(progress, keys, "progress", ["cohort", "round_start", "round_name", "band"],
+                ["num", "den", "pct"]),
+        _nested(peers, keys, "peers",
+                ["cohort", "round_start", "round_name", "peer_level", "band"], ["peer_id", "pct"]),
+    ]
+    info = ops.programme_info(r.src.assessment).select(
+        "pid", F.concat_ws("-", "partner", "programme").alias("programme"), "start_year")
+    reports = all_a.select(*keys).distinct().join(totals, keys, "left")
+    for section in sections:
+        reports = reports.join(section, keys, "left")
+    result = reports.join(info, "pid", "left")
+    export_json(result, f"{r.src.store}/assessment_report_json")
+    return result
