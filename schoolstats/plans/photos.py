@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from schoolstats.operators import exif
 from schoolstats.operators import photos as ops
 from schoolstats.operators.visits import distinct_visits
 from schoolstats.plans.inputs import Sources
@@ -46,3 +47,18 @@ def duplicate_photo_groups(spark: SparkSession, root: str) -> DataFrame:
     """Photo contents uploaded more than once."""
     s = Sources(spark, root)
     return ops.duplicate_groups(ops.photo_uploads(distinct_visits(s.visit_submission)))
+
+
+def photo_exif_tags(spark: SparkSession, root: str) -> DataFrame:
+    """EXIF tags of every distinct uploaded photo content, with an error row for
+    contents that break the JPEG or TIFF layout."""
+    s = Sources(spark, root)
+    blobs = ops.distinct_blobs(ops.photo_uploads(distinct_visits(s.visit_submission), with_content=True))
+    return exif.exif_tags(blobs)
+
+
+def photo_thumbnails(spark: SparkSession, root: str) -> DataFrame:
+    """Embedded JPEG thumbnails cut out of the uploaded photos."""
+    s = Sources(spark, root)
+    blobs = ops.distinct_blobs(ops.photo_uploads(distinct_visits(s.visit_submission), with_content=True))
+    return exif.thumbnails(blobs, exif.exif_tags(blobs))
