@@ -150,8 +150,10 @@ def thumbnails(blobs: DataFrame, tags: DataFrame) -> DataFrame:
     offset and length given by the thumbnail directory."""
     pos = (tags.where((F.col("directory") == "thumbnail") & F.col("tag").isin(THUMB_OFFSET, THUMB_LENGTH))
            .groupBy("hash_file", "tiff_offset")
-           .agg(F.max(F.when(F.col("tag") == THUMB_OFFSET, F.col("numbers")[0])).alias("_at"),
-                F.max(F.when(F.col("tag") == THUMB_LENGTH, F.col("numbers")[0])).alias("_len"))
+           .agg(F.max(F.when(F.col("tag") == THUMB_OFFSET,
+                             F.try_element_at("numbers", F.lit(1)))).alias("_at"),
+                F.max(F.when(F.col("tag") == THUMB_LENGTH,
+                             F.try_element_at("numbers", F.lit(1)))).alias("_len"))
            .where(F.col("_at").isNotNull() & (F.col("_len") > 0)))
     cut = F.substring(F.col("content"), (F.col("tiff_offset") + F.col("_at") + 1).cast("int"),
                       F.col("_len").cast("int"))

@@ -82,7 +82,7 @@ def answer_entries(visits: DataFrame, questions: DataFrame) -> DataFrame:
     parsed = entries.select(
         "submission_id", "pos", has_bar.alias("has_bar"),
         F.substring_index("entry", "|", 1).alias("field"),
-        F.when(has_bar, F.element_at(F.split("entry", r"\|"), 2)).alias("answer"))
+        F.when(has_bar, F.try_element_at(F.split("entry", r"\|"), F.lit(2))).alias("answer"))
     joined = parsed.join(fields, "field", "left")
     return joined.withColumn("ok", F.col("has_bar") & F.col("question_id").isNotNull())
 
