@@ -2,9 +2,12 @@
 entity, cohort and round, at baseline, by gender, by mother tongue, over time
 and against a school's ancestors.
 
-Both sides of every share are aggregated to the report's keys before they
-meet, so a denominator is never multiplied by the number of bands, and shares
-are never averaged up the tree.
+Every share is computed from one table of per-class results, in which each
+student counts once per assessment, in the group of its band or in the
+unscored group (NULL band). One aggregation per report key then gives the
+denominator (all groups) and each band's numerator (conditional sums) at once:
+no join of numerators to denominators, so a denominator is never multiplied
+by the number of bands, and shares are never averaged up the tree.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from schoolstats.functions import gender_label, percent
 from schoolstats.operators.hierarchy import LEVELS, explode_levels
-from schoolstats.operators.scores import TOP_BANDS
+from schoolstats.operators.scores import BANDS, TOP_BANDS
 
 ROUND = ["round_name", "round_start"]
 
@@ -48,14 +51,12 @@ def programme_info(assessment: DataFrame) -> DataFrame:
                                 F.max("partner").alias("partner")))
 
 
-def at_levels(facts: DataFrame, classes: DataFrame, dim: DataFrame, rounds: DataFrame,
+def at_levels(results: DataFrame, dim: DataFrame, rounds: DataFrame,
               levels: Sequence[str] = LEVELS) -> DataFrame:
-    """Cohort facts with their programme round, cohort name and one row per
-    entity (the school and its ancestors through a complete chain)."""
+    """Per-class results with their programme round and one row per entity (the
+    school and its ancestors through a complete chain)."""
     chain = dim.select("school_id", "cluster_id", "block_id", "district_id")
-    return explode_levels(
-        facts.join(classes.select("class_id", "cohort"), "class_id")
-        .join(rounds, "assessment_id").join(chain, "school_id"), levels)
+    return explode_levels(results.join(rounds, "assessment_id").join(chain, "school_id"), levels)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -66,16 +67,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def band_shares(bands: DataFrame, assessed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """num per (keys, band), den per keys (from the assessed counts, never from the
-    bands), and pct rounded half up; rows with num > 0."""
+def band_shares(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """num per (keys, band) and den per keys, and pct rounded half up; rows with
+    num > 0. den counts every student of the key, scored or not, so it never
+    comes from the bands alone."""
     keys = list(keys)
-    num = bands.groupBy(*keys, "band").agg(F.sum("num").alias("num"))
-    den = assessed.groupBy(*keys).agg(F.sum("num").alias("den"))
-    return (join_on(num.where(F.col("num") > 0), den, keys)
-            .select(*keys, "band", F.col("num").cast("long").alias("num"),
+    per_band = [F.sum(F.when(F.col("band") == b, F.col("num"))).alias(f"_n_{b}") for b in BANDS]
+    totals = results.groupBy(*keys).agg(F.sum("num").alias("den"), *per_band)
+    rows = F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"_n_{b}").alias("num")) for b in BANDS])
+    return (totals.select(*keys, "den", F.explode(rows).alias("_b"))
+            .where(F.col("_b.num") > 0)
+            .select(*keys, F.col("_b.band").alias("band"), F.col("_b.num").cast("long").alias("num"),
                     F.col("den").cast("long").alias("den"),
-                    percent(F.col("num"), F.col("den")).alias("pct")))
+                    percent(F.col("_b.num"), F.col("den")).alias("pct")))
 
 
 def gender_split(df: DataFrame) -> DataFrame:
@@ -116,29 +120,30 @@ def peer_comparison(progress: DataFrame, dim: DataFrame) -> DataFrame:
         "school_id", "pid", "cohort", *ROUND, "peer_level", "peer_id", "band", "num", "den", "pct")
 
 
-def gender_gap(bands: DataFrame, assessed: DataFrame) -> DataFrame:
+def gender_gap(results: DataFrame) -> DataFrame:
     """Share of girls and of boys in the top bands per (pid, level, entity,
     round), over all cohorts, and the gap between them."""
     keys = ["pid", "level", "entity_id", *ROUND]
     top = F.col("band").isin(*TOP_BANDS)
-    tops = bands.groupBy(*keys).agg(
-        F.sum(F.when(top & (F.col("sex") == "female"), F.col("num")).otherwise(0)).alias("top_f"),
-        F.sum(F.when(top & (F.col("sex") == "male"), F.col("num")).otherwise(0)).alias("top_m"))
-    dens = assessed.groupBy(*keys).agg(
-        F.sum(F.when(F.col("sex") == "female", F.col("num")).otherwise(0)).alias("den_f"),
-        F.sum(F.when(F.col("sex") == "male", F.col("num")).otherwise(0)).alias("den_m"))
-    girls = F.when(F.col("den_f") > 0, F.lit(100.0) * F.coalesce("top_f", F.lit(0)) / F.col("den_f"))
-    boys = F.when(F.col("den_m") > 0, F.lit(100.0) * F.coalesce("top_m", F.lit(0)) / F.col("den_m"))
-    return (join_on(dens.where((F.col("den_f") > 0) | (F.col("den_m") > 0)), tops, keys)
+    female, male = F.col("sex") == "female", F.col("sex") == "male"
+    sums = results.groupBy(*keys).agg(
+        F.sum(F.when(top & female, F.col("num")).otherwise(0)).alias("top_f"),
+        F.sum(F.when(top & male, F.col("num")).otherwise(0)).alias("top_m"),
+        F.sum(F.when(female, F.col("num")).otherwise(0)).alias("den_f"),
+        F.sum(F.when(male, F.col("num")).otherwise(0)).alias("den_m"))
+    girls = F.when(F.col("den_f") > 0, F.lit(100.0) * F.col("top_f") / F.col("den_f"))
+    boys = F.when(F.col("den_m") > 0, F.lit(100.0) * F.col("top_m") / F.col("den_m"))
+    return (sums.where((F.col("den_f") > 0) | (F.col("den_m") > 0))
             .select(*keys, girls.alias("girls_top_pct"), boys.alias("boys_top_pct"))
             .withColumn("gap", F.col("girls_top_pct") - F.col("boys_top_pct")))
 
 
-def programmes_in_scope(bands: DataFrame, dim: DataFrame, rounds: DataFrame,
+def programmes_in_scope(results: DataFrame, dim: DataFrame, rounds: DataFrame,
                         info: DataFrame) -> DataFrame:
-    """Programmes with results under every entity, labelled ``partner-name
-    (year)`` and numbered by start year, then id."""
-    per_school = (bands.select("school_id", "assessment_id").distinct()
+    """Programmes with scored results under every entity, labelled
+    ``partner-name (year)`` and numbered by start year, then id."""
+    per_school = (results.where(F.col("band").isNotNull()).select("school_id", "assessment_id")
+                  .distinct()
                   .join(rounds.select("assessment_id", "pid"), "assessment_id")
                   .select("school_id", "pid").distinct())
     chain = dim.select("school_id", "cluster_id", "block_id", "district_id")

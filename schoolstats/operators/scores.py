@@ -18,6 +18,7 @@ GRADE_POSSIBLE = 4
 # Lower score edges of the bands, highest first; below the last edge is E.
 BAND_EDGES = (("A", 80), ("B", 60), ("C", 40), ("D", 20))
 LOWEST_BAND = "E"
+BANDS = tuple(b for b, _ in BAND_EDGES) + (LOWEST_BAND,)
 TOP_BANDS = ("A", "B")
 
 
@@ -98,40 +99,65 @@ def sittings(student_eval: DataFrame, question: DataFrame) -> DataFrame:
 
 def class_dimension(classroom: DataFrame, school: DataFrame, boundary: DataFrame) -> DataFrame:
     """Class id to school id, the cohort (class name trimmed of blanks) and the
-    type of the school's cluster row."""
+    type of the school's cluster row. School and boundary ids are unique, so
+    these joins never multiply classes."""
     clusters = boundary.select(F.col("id").alias("bid"), F.col("type").alias("area_type"))
-    schools = school.select(F.col("id").alias("school_id"), "bid").distinct()
+    schools = school.select(F.col("id").alias("school_id"), "bid")
     return (classroom.select(F.col("id").alias("class_id"), F.col("sid").alias("school_id"),
                              F.btrim("name", F.lit(" ")).alias("cohort"))
             .join(schools, "school_id").join(clusters, "bid").drop("bid"))
 
 
-def assessed_students(student_eval: DataFrame, question: DataFrame, assessment: DataFrame,
-                      student: DataFrame, enrolment: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every (student, assessment, class) a student's sitting is counted under.
+def sittings_in_classes(student_eval: DataFrame, question: DataFrame, assessment: DataFrame,
+                        student: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """Every (student, assessment, class) a sitting is counted under, before the
+    class's school is known: each enrolment row of the student in the
+    assessment's year, of any status. ``band`` is NULL when the student has no
+    usable question.
 
-    A sitting joins each enrolment row of the student in the assessment's year,
-    of any status, then the class's school; it is kept when the school's area
-    type equals the programme type. ``band`` is NULL when the student has no
-    usable question. Student-level rows; the callers aggregate them.
+    Sittings, enrolment and students all meet on the student id alone, the
+    year being a filter after the join, so the three sides share one hash
+    partitioning on the student and the join needs no further shuffle. Each
+    (student, year, class) enrolment is kept once, so a student appears once
+    per assessment and class.
     """
     sat = sittings(student_eval, question)
-    tests = assessment.select(F.col("id").alias("assessment_id"), "ayid", "programme_type")
-    rows = (sat.join(tests, "assessment_id")
-            .join(enrolment.select("stuid", "ayid", F.col("clid").alias("class_id")).distinct(),
-                  ["stuid", "ayid"])
-            .join(student.select(F.col("id").alias("stuid"), "sex", "mt"), "stuid"))
+    tests = assessment.select(F.col("id").alias("assessment_id"), F.col("ayid").alias("_test_year"),
+                              "programme_type")
+    classes = (enrolment.select("stuid", "ayid", F.col("clid").alias("class_id"))
+               .repartition("stuid").distinct())
+    people = student.select(F.col("id").alias("stuid"), "sex", "mt").repartition("stuid")
+    return (sat.join(tests, "assessment_id").join(classes, "stuid")
+            .where(F.col("ayid") == F.col("_test_year")).join(people, "stuid")
+            .select("stuid", "assessment_id", "programme_type", "class_id", "sex", "mt", "band"))
+
+
+def in_matching_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows joined to their class's school and cohort, kept when the school's
+    area type equals the programme type."""
     return (rows.join(classes, "class_id")
             .where(F.col("area_type") == F.col("programme_type"))
-            .select("stuid", "assessment_id", "class_id", "school_id", "cohort", "sex", "mt",
-                    "band"))
+            .drop("area_type", "programme_type"))
 
 
-def cohort_results(assessed: DataFrame) -> DataFrame:
-    """Distinct students per (school, assessment, class, sex, mt, band); the
-    NULL band holds students without a score."""
-    return (assessed.groupBy("school_id", "assessment_id", "class_id", "sex", "mt", "band")
-            .agg(F.count_distinct("stuid").alias("num")))
+def assessed_students(student_eval: DataFrame, question: DataFrame, assessment: DataFrame,
+                      student: DataFrame, enrolment: DataFrame, classes: DataFrame) -> DataFrame:
+    """Student-level rows (stuid, assessment_id, class_id, school_id, cohort, sex,
+    mt, band) of every counted sitting."""
+    return in_matching_classes(
+        sittings_in_classes(student_eval, question, assessment, student, enrolment), classes)
+
+
+def cohort_results(student_eval: DataFrame, question: DataFrame, assessment: DataFrame,
+                   student: DataFrame, enrolment: DataFrame, classes: DataFrame) -> DataFrame:
+    """Students per (school, assessment, class, cohort, sex, mt, band); the NULL
+    band holds students without a score. Counted at class grain first, with
+    partial aggregation before the shuffle, then joined to the class lookup."""
+    rows = sittings_in_classes(student_eval, question, assessment, student, enrolment)
+    per_class = (rows.groupBy("assessment_id", "programme_type", "class_id", "sex", "mt", "band")
+                 .agg(F.count(F.lit(1)).alias("num")))
+    return in_matching_classes(per_class, classes).select(
+        "school_id", "assessment_id", "class_id", "cohort", "sex", "mt", "band", "num")
 
 
 def assessed_facts(results: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ class Results:
     @cached_property
     def results(self) -> DataFrame:
         s = self.src
-        return scores.cohort_results(scores.assessed_students(
-            s.student_eval, s.question, s.assessment, s.student, s.enrolment, self.classes))
+        return scores.cohort_results(s.student_eval, s.question, s.assessment, s.student,
+                                     s.enrolment, self.classes)
 
     @cached_property
     def assessed(self) -> DataFrame:
@@ -46,7 +46,7 @@ class Results:
         return scores.band_facts(self.results)
 
     def leveled(self, facts: DataFrame) -> DataFrame:
-        return ops.at_levels(facts, self.classes, self.src.dim, self.rounds)
+        return ops.at_levels(facts, self.src.dim, self.rounds)
 
     def baseline(self, facts: DataFrame) -> DataFrame:
         return self.leveled(facts).where(F.col("is_baseline"))
@@ -89,7 +89,7 @@ def programme_info(spark: SparkSession, root: str) -> DataFrame:
 def programmes_in_scope(spark: SparkSession, root: str) -> DataFrame:
     """Programmes with score results under every entity, in display order."""
     r = Results(spark, root)
-    return ops.programmes_in_scope(r.bands, r.src.dim, r.rounds,
+    return ops.programmes_in_scope(r.results, r.src.dim, r.rounds,
                                    ops.programme_info(r.src.assessment))
 
 
@@ -103,43 +103,40 @@ def baseline_results(spark: SparkSession, root: str) -> DataFrame:
 def baseline_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
     """Boys, girls and total assessed at baseline per programme, entity and cohort."""
     r = Results(spark, root)
-    return ops.cohort_counts(r.baseline(r.assessed)).select(
+    return ops.cohort_counts(r.baseline(r.results)).select(
         "pid", "level", "entity_id", "cohort", "boys", "girls", "total")
 
 
 def baseline_band_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Share of each baseline cohort in each band."""
     r = Results(spark, root)
-    return ops.band_shares(r.baseline(r.bands), r.baseline(r.assessed),
-                           ["pid", "level", "entity_id", "cohort"])
+    return ops.band_shares(r.baseline(r.results), ["pid", "level", "entity_id", "cohort"])
 
 
 def baseline_band_by_gender(spark: SparkSession, root: str) -> DataFrame:
     """Share of the boys and of the girls of each baseline cohort in each band."""
     r = Results(spark, root)
-    return ops.band_shares(ops.gender_split(r.baseline(r.bands)),
-                           ops.gender_split(r.baseline(r.assessed)),
+    return ops.band_shares(ops.gender_split(r.baseline(r.results)),
                            ["pid", "level", "entity_id", "cohort", "gender"])
 
 
 def baseline_language_counts(spark: SparkSession, root: str) -> DataFrame:
     """Students assessed at baseline per cohort and mother tongue."""
     r = Results(spark, root)
-    return (r.baseline(r.assessed).groupBy("pid", "level", "entity_id", "cohort", "mt")
+    return (r.baseline(r.results).groupBy("pid", "level", "entity_id", "cohort", "mt")
             .agg(F.sum("num").cast("long").alias("num")))
 
 
 def baseline_band_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Share of each mother-tongue group of a baseline cohort in each band."""
     r = Results(spark, root)
-    return ops.band_shares(r.baseline(r.bands), r.baseline(r.assessed),
-                           ["pid", "level", "entity_id", "cohort", "mt"])
+    return ops.band_shares(r.baseline(r.results), ["pid", "level", "entity_id", "cohort", "mt"])
 
 
 def progress_counts(spark: SparkSession, root: str) -> DataFrame:
     """Students assessed per cohort in every round, numbered in date order."""
     r = Results(spark, root)
-    counts = (r.leveled(r.assessed).groupBy("pid", "level", "entity_id", "cohort", *ROUND)
+    counts = (r.leveled(r.results).groupBy("pid", "level", "entity_id", "cohort", *ROUND)
               .agg(F.sum("num").cast("long").alias("num")))
     return ops.numbered_rounds(counts).select(
         "pid", "level", "entity_id", "cohort", *ROUND, "num", "position")
@@ -148,22 +145,20 @@ def progress_counts(spark: SparkSession, root: str) -> DataFrame:
 def progress_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Share of each cohort in each band in every round."""
     r = Results(spark, root)
-    return ops.band_shares(r.leveled(r.bands), r.leveled(r.assessed),
-                           ["pid", "level", "entity_id", "cohort", *ROUND])
+    return ops.band_shares(r.leveled(r.results), ["pid", "level", "entity_id", "cohort", *ROUND])
 
 
 def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
     """A school's band shares per round beside those of its ancestors."""
     r = Results(spark, root)
-    progress = ops.band_shares(r.leveled(r.bands), r.leveled(r.assessed),
-                               ["pid", "level", "entity_id", "cohort", *ROUND])
+    progress = ops.band_shares(r.leveled(r.results), ["pid", "level", "entity_id", "cohort", *ROUND])
     return ops.peer_comparison(progress, r.src.dim)
 
 
 def gender_gap_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Girls' minus boys' share in the top two bands per round and area."""
     r = Results(spark, root)
-    return ops.gender_gap(r.leveled(r.bands), r.leveled(r.assessed))
+    return ops.gender_gap(r.leveled(r.results))
 
 
 def _first_and_last(s: Sources) -> DataFrame:
@@ -249,16 +244,14 @@ def assessment_report(spark: SparkSession, root: str) -> DataFrame:
     district. Exported as one JSON document per report."""
     r = Results(spark, root)
     keys = ["pid", "level", "entity_id"]
-    base_a, base_b = r.baseline(r.assessed), r.baseline(r.bands)
-    all_a, all_b = r.leveled(r.assessed), r.leveled(r.bands)
-    cohorts = ops.cohort_counts(base_a).where(F.col("cohort").isNotNull())
-    totals = ops.cohort_counts(base_a).where(F.col("cohort").isNull()).select(
+    base, every = r.baseline(r.results), r.leveled(r.results)
+    cohorts = ops.cohort_counts(base).where(F.col("cohort").isNotNull())
+    totals = ops.cohort_counts(base).where(F.col("cohort").isNull()).select(
         *keys, F.struct("boys", "girls", "total").alias("assessed_at_baseline"))
-    baseline = ops.band_shares(base_b, base_a, [*keys, "cohort"])
-    by_gender = ops.band_shares(ops.gender_split(base_b), ops.gender_split(base_a),
-                                [*keys, "cohort", "gender"])
-    by_language = ops.band_shares(base_b, base_a, [*keys, "cohort", "mt"])
-    progress = ops.band_shares(all_b, all_a, [*keys, "cohort", *ROUND])
+    baseline = ops.band_shares(base, [*keys, "cohort"])
+    by_gender = ops.band_shares(ops.gender_split(base), [*keys, "cohort", "gender"])
+    by_language = ops.band_shares(base, [*keys, "cohort", "mt"])
+    progress = ops.band_shares(every, [*keys, "cohort", *ROUND])
     peers = ops.peer_comparison(progress, r.src.dim).select(
         "pid", F.lit("school").alias("level"), F.col("school_id").alias("entity_id"), "cohort",
         *ROUND, "peer_level", "peer_id", "band", "pct")
@@ -275,7 +268,7 @@ def assessment_report(spark: SparkSession, root: str) -> DataFrame:
     ]
     info = ops.programme_info(r.src.assessment).select(
         "pid", F.concat_ws("-", "partner", "programme").alias("programme"), "start_year")
-    reports = all_a.select(*keys).distinct().join(totals, keys, "left")
+    reports = every.select(*keys).distinct().join(totals, keys, "left")
     for section in sections:
         reports = reports.join(section, keys, "left")
     result = reports.join(info, "pid", "left")
