@@ -162,30 +162,23 @@ def visit_summary(school_visits: DataFrame) -> DataFrame:
     """Per school: reports, dated reports, distinct visit dates (in order of the
     first report holding each) and the comments in report order.
 
-    ``school_visits``: normalised reports with ``school_id``. Dates are first
-    reduced to one row per (school, date) before they are gathered.
+    ``school_visits``: normalised reports with ``school_id``. One aggregation:
+    dates and comments are gathered sorted by report id, and ``array_distinct``
+    keeps each date's first occurrence.
     """
-    counts = school_visits.groupBy("school_id").agg(
-        F.count(F.lit(1)).alias("num_stories"),
-        F.count("date_text").alias("num_dated_visits"))
     date_key = F.regexp_replace(F.btrim("date_text", F.lit(" ")), "/", "-")
-    dates = (school_visits.where(F.col("date_text").isNotNull())
-             .groupBy("school_id", date_key.alias("d"))
-             .agg(F.min("submission_id").alias("first"))
-             .groupBy("school_id")
-             .agg(F.sort_array(F.collect_list(F.struct("first", "d"))).alias("_d")))
-    comments = (school_visits.where(F.col("comments").isNotNull())
-                .groupBy("school_id")
-                .agg(F.sort_array(F.collect_list(
-                    F.struct("submission_id", strip_whitespace(F.col("comments")).alias("c"))))
-                    .alias("_c")))
-    return (counts.join(dates, "school_id", "left").join(comments, "school_id", "left")
-            .select("school_id", F.col("num_stories").cast("long").alias("num_stories"),
-                    F.col("num_dated_visits").cast("long").alias("num_dated_visits"),
-                    F.coalesce(F.transform("_d", lambda s: s["d"]),
-                               F.array().cast("array<string>")).alias("dates"),
-                    F.coalesce(F.transform("_c", lambda s: s["c"]),
-                               F.array().cast("array<string>")).alias("comments")))
+    dated = F.when(F.col("date_text").isNotNull(), F.struct("submission_id", date_key.alias("d")))
+    commented = F.when(F.col("comments").isNotNull(),
+                       F.struct("submission_id", strip_whitespace(F.col("comments")).alias("c")))
+    summary = school_visits.groupBy("school_id").agg(
+        F.count(F.lit(1)).cast("long").alias("num_stories"),
+        F.count("date_text").cast("long").alias("num_dated_visits"),
+        F.sort_array(F.collect_list(dated)).alias("_d"),
+        F.sort_array(F.collect_list(commented)).alias("_c"))
+    return summary.select(
+        "school_id", "num_stories", "num_dated_visits",
+        F.array_distinct(F.transform("_d", lambda x: x["d"])).alias("dates"),
+        F.transform("_c", lambda x: x["c"]).alias("comments"))
 
 
 def facility_consensus(school_answers: DataFrame) -> DataFrame:
