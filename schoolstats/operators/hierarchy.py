@@ -105,11 +105,12 @@ def village_schools(school: DataFrame, address: DataFrame) -> DataFrame:
 
 def school_profile(dim: DataFrame, school: DataFrame, address: DataFrame,
                    medium_default: str = "Kannada") -> DataFrame:
-    """Directory page of every school with a complete chain, in display form."""
+    """Directory page of every school with a complete chain, in display form.
+    School and address ids are keys, so the joins keep one row per school."""
     addr = address.select(F.col("id").alias("aid"), F.col("address").alias("_address"),
                           F.col("area").alias("_village"), F.col("pincode").alias("_pincode"))
     base = (school.select(F.col("id").alias("school_id"), "aid", "cat", "sex", "moi", "mgmt",
-                          "dise_code", "status").distinct()
+                          "dise_code", "status")
             .join(dim, "school_id").join(addr, "aid", "left"))
     return base.select(
         "school_id",

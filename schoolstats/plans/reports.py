@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from schoolstats.operators import geo, hierarchy
 from schoolstats.operators import photos as photo_ops
 from schoolstats.operators import visits as visit_ops
 from schoolstats.plans.inputs import Sources
-from schoolstats.sources.sinks import export_json
+from schoolstats.sources.sinks import export_json, write_table
 
 
 def school_report(spark: SparkSession, root: str, prefix: str = "photos/") -> DataFrame:
@@ -19,14 +20,18 @@ def school_report(spark: SparkSession, root: str, prefix: str = "photos/") -> Da
     position, exported as one JSON document per school.
 
     Each part is first reduced to one row per school, then left-joined to the
-    profile, so no part can multiply another.
+    profile, so no part can multiply another. The enrolment facts and the
+    distinct reports (without photo bytes) feed several parts, so they are
+    kept in memory or on local disk while the record is written once to its
+    table; the JSON export then reads that table.
     """
     s = Sources(spark, root)
     profile = hierarchy.school_profile(s.dim, s.school, s.address).select(
         "school_id", "name", "cluster", "block", "district")
-    facts = s.facts()
+    facts = s.facts().persist(StorageLevel.MEMORY_AND_DISK)
     gender = enrol.school_gender_totals(facts)
-    visits = visit_ops.distinct_visits(s.visit_submission)
+    visits = visit_ops.distinct_visits(s.visit_submission.drop("photos")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     stories = visit_ops.visits_per_school_key(visits)
     langs = (enrol.top_languages(enrol.mother_tongue_counts(facts))
              .groupBy("school_id")
@@ -45,7 +50,9 @@ def school_report(spark: SparkSession, root: str, prefix: str = "photos/") -> Da
                   .groupBy("school_id")
                   .agg(F.map_from_entries(F.collect_list(F.struct("qtext", "value")))
                        .alias("facilities")))
-    photos = photo_ops.verified_paths(photo_ops.photo_uploads(visits), s.school, prefix)
+    uploads = photo_ops.photo_uploads(visit_ops.distinct_visits(
+        s.visit_submission.select("submission_id", "schoolid", "photos")))
+    photos = photo_ops.verified_paths(uploads, s.school, prefix)
     points = (geo.school_points(s.geo_point, s.school, s.boundary).groupBy("school_id")
               .agg(F.min(F.struct("lon", "lat")).alias("_pt")))
     empty_langs = F.array().cast("array<struct<mt:string,num:bigint>>")
@@ -65,5 +72,9 @@ def school_report(spark: SparkSession, root: str, prefix: str = "photos/") -> Da
         F.coalesce("facilities", F.create_map().cast("map<string,string>")).alias("facilities"),
         F.coalesce("paths", F.array().cast("array<string>")).alias("photos"),
         F.col("_pt.lon").alias("lon"), F.col("_pt.lat").alias("lat"))
-    export_json(result, f"{s.store}/school_report_json")
-    return result
+    write_table(result, f"{s.store}/school_report")
+    facts.unpersist()
+    visits.unpersist()
+    stored = spark.read.parquet(f"{s.store}/school_report")
+    export_json(stored, f"{s.store}/school_report_json")
+    return stored
