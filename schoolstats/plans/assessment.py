@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstats.operators import assessment as ops
 from schoolstats.operators import scores
 from schoolstats.plans.inputs import Sources
-from schoolstats.sources.sinks import export_json, write_partitions
+from schoolstats.sources.sinks import export_json, write_partitions, write_table
 
 FACT_KEYS = ["school_id", "assessment_id", "class_id", "sex", "mt"]
 ROUND = ops.ROUND
@@ -241,8 +242,14 @@ def assessment_report(spark: SparkSession, root: str) -> DataFrame:
     """One nested report per programme and entity: cohort sizes at baseline,
     baseline band shares overall, by gender and by mother tongue, band shares in
     every round, and for schools the same shares of their cluster, block and
-    district. Exported as one JSON document per report."""
+    district. Exported as one JSON document per report.
+
+    Every section reads the same per-class results, so they are computed once
+    and kept in memory or on local disk while the reports are written to their
+    table; the JSON export reads that table.
+    """
     r = Results(spark, root)
+    r.results = r.results.persist(StorageLevel.MEMORY_AND_DISK)
     keys = ["pid", "level", "entity_id"]
     base, every = r.baseline(r.results), r.leveled(r.results)
     cohorts = ops.cohort_counts(base).where(F.col("cohort").isNotNull())
@@ -272,5 +279,8 @@ def assessment_report(spark: SparkSession, root: str) -> DataFrame:
     for section in sections:
         reports = reports.join(section, keys, "left")
     result = reports.join(info, "pid", "left")
-    export_json(result, f"{r.src.store}/assessment_report_json")
-    return result
+    write_table(result, f"{r.src.store}/assessment_report")
+    r.results.unpersist()
+    stored = spark.read.parquet(f"{r.src.store}/assessment_report")
+    export_json(stored, f"{r.src.store}/assessment_report_json")
+    return stored
