@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from schoolstats.operators import assessment as ops
 from schoolstats.operators import scores
 from schoolstats.plans.inputs import Sources
+from schoolstats.session import checkpoint_dir
 from schoolstats.sources.sinks import export_json, write_partitions, write_table
 
 FACT_KEYS = ["school_id", "assessment_id", "class_id", "sex", "mt"]
@@ -150,10 +151,13 @@ def progress_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """A school's band shares per round beside those of its ancestors."""
+    """A school's band shares per round beside those of its ancestors. The
+    shares are read twice (the school's own keys and its peers' rows), so they
+    are checkpointed once to the cluster's checkpoint folder."""
     r = Results(spark, root)
+    checkpoint_dir(spark)
     progress = ops.band_shares(r.leveled(r.results), ["pid", "level", "entity_id", "cohort", *ROUND])
-    return ops.peer_comparison(progress, r.src.dim)
+    return ops.peer_comparison(progress.checkpoint(), r.src.dim)
 
 
 def gender_gap_by_area(spark: SparkSession, root: str) -> DataFrame:

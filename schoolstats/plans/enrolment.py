@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schoolstats.operators import enrolment as ops
 from schoolstats.plans.inputs import Sources
-from schoolstats.sources.sinks import export_json, write_partitions
+from schoolstats.sources.sinks import store_and_export, write_partitions
 
 FACT_COLUMNS = ["ayid", "school_id", "school_name", "cluster_id", "sex", "mt", "num"]
 
@@ -26,9 +26,7 @@ def area_enrolment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Schools, boys, girls and students of every district, block and cluster,
     exported as one JSON document per area."""
     src = Sources(spark, root)
-    result = ops.enrolment_rollup(src.facts(), src.dim)
-    export_json(result, f"{src.store}/area_summary_json")
-    return result
+    return store_and_export(ops.enrolment_rollup(src.facts(), src.dim), f"{src.store}/area_summary")
 
 
 def gender_counts_by_area(spark: SparkSession, root: str) -> DataFrame:

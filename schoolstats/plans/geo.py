@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schoolstats.operators import geo, graph
 from schoolstats.operators.hierarchy import villages
 from schoolstats.plans.inputs import Sources
-from schoolstats.sources.sinks import export_json
+from schoolstats.sources.sinks import store_and_export
 
 
 def area_points(spark: SparkSession, root: str) -> DataFrame:
@@ -48,5 +48,4 @@ def map_layers(spark: SparkSession, root: str) -> DataFrame:
     layers = geo.map_layers(geo.area_points(s.geo_point, s.boundary),
                             geo.school_points(s.geo_point, s.school, s.boundary),
                             villages(s.address))
-    export_json(layers, f"{s.store}/map_layers_json")
-    return layers
+    return store_and_export(layers, f"{s.store}/map_layers")

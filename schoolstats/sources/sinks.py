@@ -22,3 +22,13 @@ def write_table(df: DataFrame, path: str) -> None:
 def export_json(df: DataFrame, path: str) -> None:
     """One JSON document per row; NULL fields are written, not dropped."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def store_and_export(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as the Parquet table ``path``, export it as JSON documents
+    under ``path + '_json'``, and return the stored table, so the result is
+    computed once however many outputs it has."""
+    write_table(df, path)
+    stored = df.sparkSession.read.parquet(path)
+    export_json(stored, f"{path}_json")
+    return stored
