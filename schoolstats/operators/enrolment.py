@@ -119,20 +119,27 @@ def enrolled_students(enrolment: DataFrame, classroom: DataFrame, school: DataFr
             .select("stuid", "school_id", "ayid").distinct())
 
 
-def year_over_year(enrolled: DataFrame, first_year: DataFrame) -> DataFrame:
+def year_flags(years: DataFrame) -> DataFrame:
+    """Distinct years (``ayid``) with ``is_first`` and ``is_latest``. The window
+    runs over the distinct years only, a handful of rows whatever the data."""
+    distinct = years.select("ayid").distinct()
+    everything = Window.partitionBy()
+    return distinct.select("ayid", (F.col("ayid") == F.min("ayid").over(everything)).alias("is_first"),
+                           (F.col("ayid") == F.max("ayid").over(everything)).alias("is_latest"))
+
+
+def year_over_year(enrolled: DataFrame, years: DataFrame) -> DataFrame:
     """Students per (school, ayid) beside the previous year's count and the change.
 
-    ``first_year`` is a one-row frame (``_first``), the earliest year of the
-    table; it is broadcast, its size being one row whatever the data. The
-    previous count is NULL only when the previous year is before it.
+    ``years`` lists the years of the table; the previous count is NULL only for
+    the earliest one, whose previous year is before the table starts.
     """
     counts = enrolled.groupBy("school_id", "ayid").agg(F.count(F.lit(1)).alias("students"))
     prev = counts.select("school_id", (F.col("ayid") + 1).alias("ayid"),
                          F.col("students").alias("_prev"))
-    one_row = F.broadcast(first_year.withColumn("_k", F.lit(0)))
-    rows = (counts.join(prev, ["school_id", "ayid"], "left").withColumn("_k", F.lit(0))
-            .join(one_row, "_k"))
-    prev_students = F.when(F.col("ayid") - 1 >= F.col("_first"), F.coalesce("_prev", F.lit(0)))
+    rows = (counts.join(prev, ["school_id", "ayid"], "left")
+            .join(year_flags(years).select("ayid", "is_first"), "ayid"))
+    prev_students = F.when(~F.col("is_first"), F.coalesce("_prev", F.lit(0)))
     return rows.select("school_id", "ayid", F.col("students").cast("long"),
                        prev_students.cast("long").alias("prev_students"),
                        (F.col("students") - prev_students).cast("long").alias("change"))

@@ -75,8 +75,7 @@ def enrolment_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     """Enrolled students per school and year beside the previous year's count."""
     src = Sources(spark, root)
     enrolled = ops.enrolled_students(src.enrolment, src.classroom, src.school)
-    first = src.enrolment.agg(F.min("ayid").alias("_first"))
-    return ops.year_over_year(enrolled, first)
+    return ops.year_over_year(enrolled, src.enrolment.select("ayid"))
 
 
 def student_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,9 @@ def endline_score_model(spark: SparkSession, root: str) -> DataFrame:
     the baseline score and profile, with a model learned on earlier years."""
     s = Sources(spark, root)
     rows = endline_rows(s)
-    latest = rows.agg(F.max("ayid").alias("_latest"))
-    tagged = (rows.withColumn("_k", F.lit(0))
-              .join(F.broadcast(latest.withColumn("_k", F.lit(0))), "_k").drop("_k"))
-    train = tagged.where((F.col("ayid") < F.col("_latest")) & F.col("endline_score").isNotNull())
-    target = tagged.where(F.col("ayid") == F.col("_latest"))
+    tagged = rows.join(enrol_ops.year_flags(rows.select("ayid")).select("ayid", "is_latest"), "ayid")
+    train = tagged.where(~F.col("is_latest") & F.col("endline_score").isNotNull())
+    target = tagged.where(F.col("is_latest"))
     model = models.fit_endline_model(train, PROFILE)
     return models.predict_endline(model, target, PROFILE).select(
         "stuid", "pid", "baseline_score", "predicted")
@@ -69,7 +67,7 @@ def dropout_rows(s: Sources) -> DataFrame:
                    F.when(F.col("_next").isNotNull(), 0.0).otherwise(1.0))
     return (per_year.join(withdrawn, ["stuid", "ayid"], "left")
             .join(next_year, ["stuid", "ayid"], "left")
-            .join(F.broadcast(years), "ayid", "left")
+            .join(years, "ayid", "left")
             .join(_student_profiles(s), ["stuid", "ayid"], "left")
             .fillna({"withdrawn_rows": 0.0})
             .withColumn("label", label))
@@ -80,10 +78,9 @@ def dropout_risk_model(spark: SparkSession, root: str) -> DataFrame:
     next year, from a model learned on past years' transitions."""
     s = Sources(spark, root)
     rows = dropout_rows(s)
-    latest = rows.agg(F.max("ayid").alias("_latest")).withColumn("_k", F.lit(0))
-    tagged = rows.withColumn("_k", F.lit(0)).join(F.broadcast(latest), "_k").drop("_k")
+    tagged = rows.join(enrol_ops.year_flags(rows.select("ayid")).select("ayid", "is_latest"), "ayid")
     train = tagged.where(F.col("label").isNotNull())
-    current = tagged.where(F.col("ayid") == F.col("_latest"))
+    current = tagged.where(F.col("is_latest"))
     model = models.fit_dropout_model(train, PROFILE, ["num_schools", "withdrawn_rows"])
     return models.dropout_risk(model, current, PROFILE).select(
         "stuid", "ayid", "school_id", "risk")

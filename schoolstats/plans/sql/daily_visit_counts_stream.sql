@@ -26,6 +26,6 @@ norm AS (
          comments, received_at
   FROM nd)
 SELECT visit_date, form_type, count(*) AS num_reports,
-       count(*) FILTER (WHERE date_diff('day', visit_date, CAST(received_at AS DATE)) > 30) AS num_late
+       count(*) FILTER (WHERE date_diff('day', visit_date, CAST(timezone('UTC', received_at) AS DATE)) > 30) AS num_late
 FROM norm WHERE visit_date IS NOT NULL
 GROUP BY visit_date, form_type

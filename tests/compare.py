@@ -16,7 +16,7 @@ TABLES = ["boundary", "school", "address", "classroom", "student", "enrolment",
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
