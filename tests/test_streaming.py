@@ -70,3 +70,17 @@ def test_live_counts_restart_equals_batch(spark, arrivals):
     raw = read_table(spark, root, "visit_submission").dropDuplicates(["submission_id"])
     assert got[("all", None)] == raw.count()
     assert sum(v for (scope, _), v in got.items() if scope == "school") == got[("all", None)]
+
+
+def test_daily_counts_restart_equals_batch(spark, arrivals):
+    root, folder, staged = arrivals
+    landing, out = os.path.join(folder, "landing_daily"), os.path.join(folder, "daily")
+    _land(spark, staged, [3], landing)
+    streams.run_daily_counts(spark, landing, "*.parquet", out, max_files=1)
+    _land(spark, staged, [0, 1, 2], landing)
+    streams.run_daily_counts(spark, landing, "*.parquet", out, max_files=2)
+    got = spark.read.parquet(f"{out}/table")
+    from schoolstats.plans.streams import daily_visit_counts_stream
+    want = daily_visit_counts_stream(spark, root)
+    assert sorted(spark_rows(got.select(*want.columns))[0], key=repr) == \
+        sorted(spark_rows(want)[0], key=repr)
