@@ -18,9 +18,9 @@ VISIT_COLUMNS = ["visit_id", "school_id", "name", "email", "telephone", "date_te
 OUTCOME_COLUMNS = ["submission_id", "accepted", "reasons", "num_answers", "num_photos"]
 
 
-def _ingest(spark: SparkSession, root: str) -> str:
+def _ingest(spark: SparkSession, root: str, name: str) -> str:
     s = Sources(spark, root)
-    out = f"{s.store}/visit_stream"
+    out = f"{s.store}/{name}"
     streams.run_ingest(spark, root, VISIT_FILE, s.school, s.survey_question, out)
     return out
 
@@ -28,13 +28,14 @@ def _ingest(spark: SparkSession, root: str) -> str:
 def ingest_visit_stream(spark: SparkSession, root: str) -> DataFrame:
     """Validate, normalise and store visit reports as they arrive; the outcome of
     every report."""
-    out = _ingest(spark, root)
+    out = _ingest(spark, root, "visit_stream")
     return spark.read.parquet(f"{out}/outcomes").select(*OUTCOME_COLUMNS)
 
 
 def visit_outcome_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running counts of accepted reports and of each rejection reason."""
-    out = _ingest(spark, root)
+    """Running counts of accepted reports and of each rejection reason, kept by
+    their own stream and checkpoint so they run beside the ingestion job."""
+    out = _ingest(spark, root, "visit_outcome_stream")
     return (spark.read.parquet(f"{out}/outcome_counts").groupBy("outcome")
             .agg(F.sum("num_reports").cast("long").alias("num_reports")))
 
