@@ -173,3 +173,24 @@ def band_facts(results: DataFrame) -> DataFrame:
     return results.where(F.col("band").isNotNull()).select(
         "school_id", "assessment_id", "class_id", "sex", "mt", "band",
         F.col("num").cast("long").alias("num"))
+
+
+def score_bin_of(earned: Column, possible: Column, width: int = 10) -> Column:
+    """Lower edge of the ``width``-point score bin, from exact sums: the largest
+    edge e with 100 * earned >= e * possible; a full score falls in the top bin."""
+    edges = list(range(100 - width, -1, -width))
+    expr = None
+    for edge in edges:
+        cond = earned * 100 >= possible * edge
+        expr = F.when(cond, F.lit(edge)) if expr is None else expr.when(cond, F.lit(edge))
+    return F.when(possible > 0, expr)
+
+
+def score_histogram(values: DataFrame, width: int = 10) -> DataFrame:
+    """Students per assessment and score bin."""
+    per_student = values.groupBy("stuid", "assessment_id").agg(
+        F.sum("earned").alias("earned"), F.sum("possible").alias("possible"))
+    return (per_student.select("assessment_id",
+                               score_bin_of(F.col("earned"), F.col("possible"), width).alias("bin_start"))
+            .where(F.col("bin_start").isNotNull())
+            .groupBy("assessment_id", "bin_start").agg(F.count(F.lit(1)).alias("num_students")))

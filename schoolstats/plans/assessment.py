@@ -288,3 +288,10 @@ def assessment_report(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{r.src.store}/assessment_report")
     export_json(stored, f"{r.src.store}/assessment_report_json")
     return stored
+
+
+def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Students per assessment in each 10-point score bin, for score charts."""
+    s = Sources(spark, root)
+    return scores.score_histogram(scores.usable_values(s.student_eval, s.question)).select(
+        "assessment_id", F.col("bin_start").cast("int"), F.col("num_students").cast("long"))

@@ -101,3 +101,20 @@ def enrolment_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Schools and students per district, category and management."""
     src = Sources(spark, root)
     return ops.by_category(src.facts(), src.dim, src.school)
+
+
+def gender_parity_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Boys, girls and girls per 100 boys for every school, cluster, block and
+    district in every year: the trend behind the current-year gender counts."""
+    from schoolstats.operators.hierarchy import explode_levels
+
+    src = Sources(spark, root)
+    facts = src.facts(None)
+    per_school = facts.groupBy("ayid", "school_id").agg(
+        F.sum(F.when(F.col("sex") == ops.MALE, F.col("num")).otherwise(0)).alias("boys"),
+        F.sum(F.when(F.col("sex") == ops.FEMALE, F.col("num")).otherwise(0)).alias("girls"))
+    rows = explode_levels(per_school.join(src.dim, "school_id"))
+    return (rows.groupBy("ayid", "level", "entity_id")
+            .agg(F.sum("boys").cast("long").alias("boys"), F.sum("girls").cast("long").alias("girls"))
+            .withColumn("girls_per_100_boys",
+                        F.when(F.col("boys") > 0, F.lit(100.0) * F.col("girls") / F.col("boys"))))

@@ -179,3 +179,22 @@ def moderation_sample(spark: SparkSession, root: str, per_district: int = 20,
     drawn = top_k(candidates, ["district_id"], [F.col("_key").asc(), F.col("submission_id").asc()],
                   per_district, salt_col="submission_id")
     return drawn.select("district_id", "submission_id")
+
+
+def visit_intake_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reports arriving per UTC month and form type, with how many are verified,
+    carry photos, or name a known school: the intake moderators plan for."""
+    r = Reports(spark, root)
+    known = r.src.school.select(F.col("id").cast("string").alias("_key")).distinct() \
+        .withColumn("_known", F.lit(1))
+    rows = (r.visits.select("form_type", F.trunc(utc_date(F.col("received_at")), "month")
+                            .alias("arrival_month"),
+                            (F.col("verified") == "Y").alias("_v"),
+                            (F.coalesce(F.size("photos"), F.lit(0)) > 0).alias("_p"),
+                            ops.school_key().alias("_key"))
+            .join(known, "_key", "left"))
+    return rows.groupBy("arrival_month", "form_type").agg(
+        F.count(F.lit(1)).cast("long").alias("num_reports"),
+        F.count(F.when(F.col("_v"), 1)).cast("long").alias("num_verified"),
+        F.count(F.when(F.col("_p"), 1)).cast("long").alias("num_with_photos"),
+        F.count("_known").cast("long").alias("num_known_school"))
