@@ -4,7 +4,9 @@ Ingestion uses ``foreachBatch``: every output of a micro-batch is written into
 the partition ``batch_id=<id>`` with dynamic partition overwrite, so replaying
 a batch after a failure rewrites the same partitions instead of adding rows.
 Visit rows are written last, so a half-written batch shows no visit. Reports
-already stored by an earlier batch (redeliveries) are skipped.
+already stored by an earlier batch (redeliveries) are skipped; that lookup
+ignores the batch's own partition, so recomputing a lost cached block of the
+batch gives the same rows.
 
 Running counts use the streaming aggregation state instead: reports are
 deduplicated by id with no watermark, because a report may be redelivered or
@@ -13,6 +15,7 @@ arrive months late and must still count exactly once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,7 +24,6 @@ from schoolstats.functions import utc_date
 from schoolstats.operators import photos as photo_ops
 from schoolstats.operators import visits as ops
 from schoolstats.schemas import VISIT_SUBMISSION
-from schoolstats.session import checkpoint_dir
 
 LATE_DAYS = 30
 
@@ -57,15 +59,15 @@ def store_visit_batch(batch: DataFrame, batch_id: int, school: DataFrame, questi
     ``rejected`` (reports with reasons) and finally ``visits``.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
     visits = ops.distinct_visits(batch)
     earlier = _read_other_batches(spark, f"{out}/outcomes", batch_id)
     if earlier is not None:
         visits = visits.join(earlier.select("submission_id"), "submission_id", "left_anti")
-    visits = visits.checkpoint()
+    visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
     entries = ops.answer_entries(visits, questions)
     answers = ops.parse_answers(entries)
-    outcomes = ops.visit_outcomes(visits, entries, answers, school).checkpoint()
+    outcomes = ops.visit_outcomes(visits, entries, answers, school).persist(
+        StorageLevel.MEMORY_AND_DISK)
     accepted = outcomes.where(F.col("accepted")).select("submission_id")
     good = visits.join(accepted, "submission_id", "left_semi")
     uploads = photo_ops.photo_uploads(good, with_content=True)
@@ -76,12 +78,14 @@ def store_visit_batch(batch: DataFrame, batch_id: int, school: DataFrame, questi
 
     _write_batch(answers.join(accepted, "submission_id", "left_semi"), f"{out}/answers", batch_id)
     _write_batch(uploads.drop("content"), f"{out}/photos", batch_id)
-    _write_batch(blobs.checkpoint(), f"{out}/blobs", batch_id)
+    _write_batch(blobs, f"{out}/blobs", batch_id)
     _write_batch(visits.join(outcomes.where(~F.col("accepted")).select("submission_id", "reasons"),
                              "submission_id"), f"{out}/rejected", batch_id)
     _write_batch(outcomes, f"{out}/outcomes", batch_id)
     _write_batch(outcome_counts(outcomes), f"{out}/outcome_counts", batch_id)
     _write_batch(ops.stored_visits(good), f"{out}/visits", batch_id)
+    outcomes.unpersist()
+    visits.unpersist()
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
