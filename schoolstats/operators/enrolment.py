@@ -97,12 +97,11 @@ def top_languages(counts: DataFrame, k: int = 4, other: str = "Other",
              .groupBy("school_id", "mt").agg(F.sum("num").alias("num")))
     rank = F.row_number().over(Window.partitionBy("school_id")
                                .orderBy(F.col("num").desc(), F.col("mt").asc()))
-    ranked = langs.withColumn("_rank", rank)
-    folded = (ranked.where((F.col("_rank") > k) | (F.col("mt") == other))
-              .groupBy("school_id").agg(F.sum("num").alias("num"))
-              .where(F.col("num") > 0).withColumn("mt", F.lit(others)))
-    kept = ranked.where((F.col("_rank") <= k) & (F.col("mt") != other)).select("school_id", "mt", "num")
-    rows = kept.unionByName(folded.select("school_id", "mt", "num"))
+    kept = (F.col("_rank") <= k) & (F.col("mt") != other)
+    labelled = langs.withColumn("_rank", rank).select(
+        "school_id", F.when(kept, F.col("mt")).otherwise(F.lit(others)).alias("mt"), "num")
+    rows = (labelled.groupBy("school_id", "mt").agg(F.sum("num").alias("num"))
+            .where((F.col("mt") != others) | (F.col("num") > 0)))
     position = F.row_number().over(Window.partitionBy("school_id")
                                    .orderBy(F.col("num").desc(), F.col("mt").asc()))
     return rows.select("school_id", "mt", F.col("num").cast("long").alias("num"),
