@@ -42,10 +42,11 @@ def question_values(student_eval: DataFrame, question: DataFrame) -> DataFrame:
     the best usable ``earned`` and the question's ``possible`` (both NULL when
     no row of it is usable).
 
-    The evaluation rows are hash-partitioned by student once; every aggregate
-    that follows groups by the student too, so it reuses that partitioning
-    instead of shuffling again. The largest question can hold a tenth of all
-    rows, so question is never a shuffle key on its own.
+    The aggregation runs partially in each task before the shuffle, so a
+    student or question holding a large share of the rows reaches the shuffle
+    as at most one row per (student, assessment, question) per task. The
+    largest question can hold a tenth of all rows, so question is never a
+    shuffle key on its own.
     """
     q = question.select(F.col("id").alias("qid"), F.col("assid").alias("assessment_id"),
                         "qtype", "minmarks", "maxmarks")
@@ -62,8 +63,7 @@ def question_values(student_eval: DataFrame, question: DataFrame) -> DataFrame:
                       F.lit(GRADE_POSSIBLE).cast("decimal(18,2)")))
     rows = (student_eval.join(q, "qid")
             .select("stuid", "qid", "assessment_id", earned.alias("earned"),
-                    possible.alias("possible"))
-            .repartition("stuid"))
+                    possible.alias("possible")))
     return rows.groupBy("stuid", "assessment_id", "qid").agg(
         F.max("earned").alias("earned"), F.max("possible").alias("possible"))
 
@@ -116,19 +116,20 @@ def sittings_in_classes(student_eval: DataFrame, question: DataFrame, assessment
     usable question.
 
     Sittings, enrolment and students all meet on the student id alone, the
-    year being a filter after the join, so the three sides share one hash
-    partitioning on the student and the join needs no further shuffle. Each
-    (student, year, class) enrolment is kept once, so a student appears once
-    per assessment and class.
+    year being a filter after the join, so one hash partitioning on the
+    student serves both joins and the de-duplication after them (a repeated
+    enrolment row counts once per assessment and class). The shuffles are
+    planned by Spark, so adaptive execution can split a student holding many
+    rows.
     """
     sat = sittings(student_eval, question)
     tests = assessment.select(F.col("id").alias("assessment_id"), F.col("ayid").alias("_test_year"),
                               "programme_type")
-    classes = (enrolment.select("stuid", "ayid", F.col("clid").alias("class_id"))
-               .repartition("stuid").distinct())
-    people = student.select(F.col("id").alias("stuid"), "sex", "mt").repartition("stuid")
+    classes = enrolment.select("stuid", "ayid", F.col("clid").alias("class_id"))
+    people = student.select(F.col("id").alias("stuid"), "sex", "mt")
     return (sat.join(tests, "assessment_id").join(classes, "stuid")
             .where(F.col("ayid") == F.col("_test_year")).join(people, "stuid")
+            .dropDuplicates(["stuid", "assessment_id", "class_id"])
             .select("stuid", "assessment_id", "programme_type", "class_id", "sex", "mt", "band"))
 
 
