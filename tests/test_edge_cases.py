@@ -169,3 +169,21 @@ def test_reruns_change_nothing(spark):
     once = sorted(map(tuple, streams.ingest_visit_batch(spark, root).collect()), key=repr)
     twice = sorted(map(tuple, streams.ingest_visit_batch(spark, root).collect()), key=repr)
     assert once == twice and len(once) == len({r[0] for r in once})
+
+
+def test_second_cascade_deletes_nothing(spark):
+    from schoolstats.operators import integrity
+    from schoolstats.plans.inputs import Sources
+
+    s = Sources(spark, data_dir("odd"))
+    tables = {"student": s.student, "enrolment": s.enrolment, "student_eval": s.student_eval}
+    refs = {"enrolment": "stuid", "student_eval": "stuid"}
+    doomed = s.student.where(F.col("status") == 0).select("id")
+    kept = integrity.cascade_delete(tables, "student", doomed, refs)
+    again = integrity.deletion_counts(kept, "student",
+                                      kept["student"].where(F.col("status") == 0).select("id"), refs)
+    assert {r["table_name"]: r["rows_deleted"] for r in again.collect()} == \
+        {"student": 0, "enrolment": 0, "student_eval": 0}
+    first = {r["table_name"]: r["rows_deleted"] for r in
+             integrity.deletion_counts(tables, "student", doomed, refs).collect()}
+    assert first["student"] > 0 and first["enrolment"] > 0
