@@ -38,10 +38,11 @@ def school_report(spark: SparkSession, root: str, prefix: str = "photos/") -> Da
              .agg(F.sort_array(F.collect_list(F.struct("position", "mt", "num"))).alias("_l"))
              .select("school_id", F.transform("_l", lambda x: F.struct(
                  x["mt"].alias("mt"), x["num"].alias("num"))).alias("languages")))
-    normalised = visit_ops.visits_of_schools(visit_ops.normalise_visits(visits), s.school)
+    owners = visit_ops.visits_of_schools(visits.select("submission_id", "schoolid"), s.school)
+    normalised = visit_ops.normalise_visits(visits).join(
+        owners.select("submission_id", "school_id"), "submission_id")
     dated = normalised.groupBy("school_id").agg(F.count("date_text").alias("num_dated_visits"))
     entries = visit_ops.answer_entries(visits, s.survey_question)
-    owners = visit_ops.visits_of_schools(visits.select("submission_id", "schoolid"), s.school)
     texts = s.survey_question.select(F.col("id").alias("question_id"), "qtext")
     answers = (visit_ops.parse_answers(entries).join(owners.select("submission_id", "school_id"),
                                                      "submission_id")

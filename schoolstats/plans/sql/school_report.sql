@@ -83,7 +83,8 @@ norm AS (
   FROM nd),
 sv AS (
   SELECT s.id AS school_id, n.*
-  FROM norm n JOIN (SELECT DISTINCT id FROM school) s ON trim(n.schoolid, ' ') = CAST(s.id AS VARCHAR)),
+  FROM norm n JOIN v ON v.submission_id = n.submission_id
+  JOIN (SELECT DISTINCT id FROM school) s ON trim(v.schoolid, ' ') = CAST(s.id AS VARCHAR)),
 c AS (SELECT school_id, count(*) AS num_stories, count(date_text) AS num_dated_visits
       FROM sv GROUP BY school_id),
 d AS (SELECT school_id, replace(trim(date_text, ' '), '/', '-') AS d, min(submission_id) AS first

@@ -32,6 +32,12 @@ class Reports:
     def of_schools(self, df: DataFrame) -> DataFrame:
         return ops.visits_of_schools(df, self.src.school)
 
+    def owners(self) -> DataFrame:
+        """(submission_id, school_id) of reports whose raw school id, trimmed of
+        blanks, names a school."""
+        return self.of_schools(self.visits.select("submission_id", "schoolid")).select(
+            "submission_id", "school_id")
+
     def outcomes(self) -> DataFrame:
         entries = self.entries()
         return ops.visit_outcomes(self.visits, entries, ops.parse_answers(entries), self.src.school)
@@ -79,14 +85,13 @@ def visit_totals(spark: SparkSession, root: str) -> DataFrame:
 def school_visit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per school: reports, dated reports, distinct dates and comments."""
     r = Reports(spark, root)
-    return ops.visit_summary(r.of_schools(r.normalised()))
+    return ops.visit_summary(r.normalised().join(r.owners(), "submission_id"))
 
 
 def school_visit_answers(spark: SparkSession, root: str) -> DataFrame:
     """Question text and answer of every visit of every school."""
     r = Reports(spark, root)
-    owners = r.of_schools(r.visits.select("submission_id", "schoolid")).select(
-        "submission_id", "school_id")
+    owners = r.owners()
     texts = r.src.survey_question.select(F.col("id").alias("question_id"), "qtext")
     return (r.answers().join(owners, "submission_id").join(texts, "question_id", "left")
             .select("school_id", "submission_id", "question_id", "qtext", "answer"))
