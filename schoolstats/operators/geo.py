@@ -59,28 +59,36 @@ def within_radius(points: DataFrame, km: float = 2.0, key: str = "school_id") ->
 
     Points are placed on the unit sphere and bucketed into cubes whose side is
     the chord of ``km``; two points within ``km`` along the surface are in the
-    same or a neighbouring cube. Each point meets the 27 cubes around it through
-    an equi-join, so only nearby candidates are compared, with no special case
-    at the poles or at 180 degrees.
+    same or a neighbouring cube, with no special case at the poles or at 180
+    degrees. Each point probes its own cube and the 13 neighbours that come
+    after it in (x, y, z) order, through an equi-join, so every unordered pair
+    of nearby points is compared exactly once; matches are then emitted in
+    both directions.
     """
     side = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) * 1.0001
     x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
     cells = points.select(key, "lat", "lon",
                           F.floor(x / side).alias("cx"), F.floor(y / side).alias("cy"),
                           F.floor(z / side).alias("cz"))
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    forward = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)
+               if (i, j, k) >= (0, 0, 0)]
+    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"),
+                                 F.lit((i, j, k) == (0, 0, 0)).alias("same"))
+                        for i, j, k in forward])
     probes = (cells.withColumn("o", F.explode(offsets))
               .select(F.col(key).alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+                      F.col("o.same").alias("same"),
                       (F.col("cx") + F.col("o.i")).alias("cx"), (F.col("cy") + F.col("o.j")).alias("cy"),
                       (F.col("cz") + F.col("o.k")).alias("cz")))
     targets = cells.select(F.col(key).alias("b"), F.col("lat").alias("b_lat"),
                            F.col("lon").alias("b_lon"), "cx", "cy", "cz")
-    pairs = (probes.join(targets, ["cx", "cy", "cz"]).where(F.col("a") != F.col("b"))
-             .withColumn("d", distance_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"),
-                                          F.col("b_lon")))
+    once = F.when(F.col("same"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
+    pairs = (probes.join(targets, ["cx", "cy", "cz"]).where(once)
+             .select("a", "b", distance_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"),
+                                           F.col("b_lon")).alias("d"))
              .where(F.col("d") <= km))
-    return pairs.groupBy("a", "b").agg(F.min("d").alias("distance_km")).select(
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"))
+    return both.groupBy("a", "b").agg(F.min("d").alias("distance_km")).select(
         F.col("a").alias(key), F.col("b").alias(f"other_{key}"), "distance_km")
 
 
