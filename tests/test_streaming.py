@@ -56,6 +56,13 @@ def test_ingest_stream_restart_equals_batch(spark, arrivals):
     visits = spark.read.parquet(f"{out}/visits")
     assert visits.count() == visits.select("visit_id").distinct().count()
     assert visits.count() == got.where("accepted").count()
+    counts = {r["outcome"]: r["n"] for r in spark.read.parquet(f"{out}/outcome_counts")
+              .groupBy("outcome").agg(F.sum("num_reports").alias("n")).collect()}
+    expected = {r["outcome"]: r["n"] for r in streams.outcome_counts(want)
+                .withColumnRenamed("num_reports", "n").collect()}
+    assert counts == expected
+    blobs = spark.read.parquet(f"{out}/blobs")
+    assert blobs.count() == blobs.select("hash_file").distinct().count()
 
 
 def test_live_counts_restart_equals_batch(spark, arrivals):
