@@ -60,7 +60,7 @@ def tiff_span(data: bytes) -> tuple[int, int] | None:
     raise LayoutError("truncated JPEG")
 
 
-def _values(tiff: bytes, order: str, ftype: int, count: int, raw: bytes):
+def _values(order: str, ftype: int, count: int, raw: bytes):
     if ftype == 2:
         return raw.split(b"\x00", 1)[0].decode("latin-1"), None
     if ftype in (1, 7):
@@ -112,7 +112,7 @@ def read_tags(data: bytes) -> tuple[int | None, list[tuple]]:
                 if at + length > len(tiff):
                     raise LayoutError(f"tag {tag:#06x} value outside the data")
                 raw = tiff[at:at + length]
-            text, numbers = _values(tiff, order, ftype, count, raw)
+            text, numbers = _values(order, ftype, count, raw)
             rows.append((name, tag, ftype, count, text, numbers))
             if tag in SUB_DIRECTORIES and numbers:
                 pending.append((SUB_DIRECTORIES[tag], int(numbers[0])))
