@@ -9,21 +9,30 @@ from pyspark.sql.types import StructType
 # One INSERT statement: its column list and its value list.
 _INSERT = r"(?is)^\s*INSERT\s+INTO\s+[^\s(]+\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
 
-# A value: a quoted string with '' standing for one quote, or a bare word.
-_VALUE = r"(?s)'(?:[^']|'')*'|[^,\s]+"
+# A value: a geometry call around a quoted WKT string (with an optional SRID),
+# a quoted string with '' standing for one quote, or a bare word.
+_GEOMETRY = r"\w+\(\s*'(?:[^']|'')*'\s*(?:,\s*-?\d+\s*)?\)"
+_VALUE = rf"(?s){_GEOMETRY}|'(?:[^']|'')*'|[^,\s]+"
+_GEOMETRY_PARTS = r"(?s)^\w+\(\s*'((?:[^']|'')*)'\s*(?:,\s*(-?\d+)\s*)?\)$"
 
 
 def _literal(token):
     quoted = F.startswith(token, F.lit("'"))
     inner = F.regexp_replace(F.substr(token, F.lit(2), F.length(token) - 2), "''", "'")
-    return F.when(quoted, inner).when(F.upper(token) == "NULL", F.lit(None)).otherwise(token)
+    wkt = F.regexp_replace(F.regexp_extract(token, _GEOMETRY_PARTS, 1), "''", "'")
+    srid = F.regexp_extract(token, _GEOMETRY_PARTS, 2)
+    geometry = F.when(srid != "", F.concat(F.lit("SRID="), srid, F.lit(";"), wkt)).otherwise(wkt)
+    return (F.when(token.rlike(_GEOMETRY_PARTS), geometry).when(quoted, inner)
+            .when(F.upper(token) == "NULL", F.lit(None)).otherwise(token))
 
 
 def parse_insert_lines(lines: DataFrame, schema: StructType, column: str = "value") -> DataFrame:
     """Rows of ``schema`` from INSERT statements in ``column``, matching values to
     columns by the names each line lists, in any order. Blank lines and lines
     starting with ``--`` are skipped; a line whose value count differs from its
-    column count gives a row of NULLs rather than a guess."""
+    column count gives a row of NULLs rather than a guess. A geometry call such
+    as ``ST_GeomFromText('POINT(76 12)', 4326)`` becomes its WKT text, prefixed
+    with ``SRID=4326;`` when the call names one."""
     text = F.col(column)
     statements = lines.where(~F.btrim(text).startswith("--") & (F.btrim(text) != "")
                              & text.rlike(_INSERT))

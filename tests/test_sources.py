@@ -30,3 +30,17 @@ def test_representatives_joined_under_two_roles(spark):
     got = {r["school_id"]: r for r in school_representatives(links, reps).collect()}
     assert got[1]["mla_member"] == "A. Rao (P1)" and got[1]["mp_member"] == "C. Iyer (P2)"
     assert got[2]["mla_member"] == "B. Das (-)" and got[2]["mp_constituency"] is None
+
+
+def test_dump_geometry_values(spark):
+    from schoolstats.schemas import GEO_POINT
+    from schoolstats.sources.dump import parse_insert_lines
+
+    # Made-up coordinate dump lines for the test.
+    lines = spark.createDataFrame([
+        ("INSERT INTO geo_point (ref_id, kind, coord) VALUES ('12', 'cluster', "
+         "ST_GeomFromText('POINT(76.5 12.25)', 4326));",),
+        ("INSERT INTO geo_point (coord, kind, ref_id) VALUES (GeomFromText('POINT(1 2)'), 'school', '7');",),
+        ("INSERT INTO geo_point (ref_id, kind, coord) VALUES ('8', 'school', NULL);",)], "value string")
+    rows = {r["ref_id"]: r["coord"] for r in parse_insert_lines(lines, GEO_POINT).collect()}
+    assert rows == {"12": "SRID=4326;POINT(76.5 12.25)", "7": "POINT(1 2)", "8": None}
