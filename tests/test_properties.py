@@ -82,3 +82,27 @@ def test_percent_is_exact_half_up(spark, pairs):
         else:
             exact = Fraction(100 * n, d)
             assert p == math.floor(exact * 100 + Fraction(1, 2)) / 100
+
+
+def test_input_partitioning_changes_nothing(spark):
+    import os
+
+    from schoolstats.operators import hierarchy, scores
+    from schoolstats.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = {n: read_table(spark, root, n) for n in
+         ["enrolment", "student", "classroom", "school", "boundary", "student_eval", "question",
+          "assessment"]}
+
+    def run(parts):
+        r = {n: df.repartition(parts) for n, df in t.items()}
+        facts = enrolment.enrolment_facts(r["enrolment"], r["student"], r["classroom"], r["school"])
+        dim = hierarchy.flatten_hierarchy(r["boundary"], r["school"])
+        rollup = enrolment.enrolment_rollup(facts, dim)
+        classes = scores.class_dimension(r["classroom"], r["school"], r["boundary"])
+        results = scores.cohort_results(r["student_eval"], r["question"], r["assessment"],
+                                        r["student"], r["enrolment"], classes)
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (facts, rollup, results)]
+
+    assert run(1) == run(13)
