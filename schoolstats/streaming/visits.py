@@ -3,10 +3,10 @@
 Ingestion uses ``foreachBatch``: every output of a micro-batch is written into
 the partition ``batch_id=<id>`` with dynamic partition overwrite, so replaying
 a batch after a failure rewrites the same partitions instead of adding rows.
-Visit rows are written last, so a half-written batch shows no visit. Reports
-already stored by an earlier batch (redeliveries) are skipped; that lookup
-ignores the batch's own partition, so recomputing a lost cached block of the
-batch gives the same rows.
+Visit rows are written last, so a half-written batch shows no visit. The
+stream drops redelivered reports in its de-duplication state; the batch entry
+point instead skips reports stored by another batch, a lookup that ignores the
+batch's own partition, so recomputing a lost cached block gives the same rows.
 
 Running counts use the streaming aggregation state instead: reports are
 deduplicated by id with no watermark, because a report may be redelivered or
@@ -51,16 +51,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def store_visit_batch(batch: DataFrame, batch_id: int, school: DataFrame, questions: DataFrame,
-                      out: str) -> None:
+                      out: str, skip_stored: bool = True) -> None:
     """Validate, normalise and store one batch of reports under ``out``.
 
     Writes ``outcomes`` (one row per new report), ``outcome_counts``,
     ``answers``, ``photos``, ``blobs`` (contents not stored before),
-    ``rejected`` (reports with reasons) and finally ``visits``.
+    ``rejected`` (reports with reasons) and finally ``visits``. With
+    ``skip_stored``, reports already stored by another batch are left out; a
+    stream that drops repeated reports in its own state turns this off.
     """
     spark = batch.sparkSession
     visits = ops.distinct_visits(batch)
-    earlier = _read_other_batches(spark, f"{out}/outcomes", batch_id)
+    earlier = _read_other_batches(spark, f"{out}/outcomes", batch_id) if skip_stored else None
     if earlier is not None:
         visits = visits.join(earlier.select("submission_id"), "submission_id", "left_anti")
     visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,9 +100,13 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 def run_ingest(spark: SparkSession, folder: str, pattern: str, school: DataFrame,
                questions: DataFrame, out: str, max_files: int | None = None) -> None:
     """Process every report file in ``folder`` not yet processed, then stop. The
-    checkpoint under ``out`` makes a restart resume where the last run ended."""
-    query = (visit_stream(spark, folder, pattern, max_files).writeStream
-             .foreachBatch(lambda df, batch_id: store_visit_batch(df, batch_id, school, questions, out))
+    checkpoint under ``out`` makes a restart resume where the last run ended.
+    Repeated reports are dropped in the stream's state, keyed by report id, so
+    a batch never has to look up what earlier batches stored."""
+    reports = visit_stream(spark, folder, pattern, max_files).dropDuplicates(["submission_id"])
+    query = (reports.writeStream
+             .foreachBatch(lambda df, batch_id: store_visit_batch(df, batch_id, school, questions, out,
+                                                                  skip_stored=False))
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
