@@ -62,6 +62,7 @@ def daily_visit_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     out = f"{s.store}/daily_visit_counts"
     streams.run_daily_counts(spark, root, VISIT_FILE, out)
-    return spark.read.parquet(f"{out}/table").select(
-        "visit_date", "form_type", F.col("num_reports").cast("long"), F.col("num_late").cast("long"))
+    counts = streams.current_values(spark, out, ["visit_date", "form_type"], ["num_reports", "num_late"])
+    return counts.select("visit_date", "form_type", F.col("num_reports").cast("long"),
+                         F.col("num_late").cast("long"))
 

@@ -10,7 +10,8 @@ batch's own partition, so recomputing a lost cached block gives the same rows.
 
 Running counts use the streaming aggregation state instead: reports are
 deduplicated by id with no watermark, because a report may be redelivered or
-arrive months late and must still count exactly once.
+arrive months late and must still count exactly once. Each micro-batch writes
+only the counts it changed; readers take each key's latest value.
 """
 
 from __future__ import annotations
@@ -112,15 +113,24 @@ def run_ingest(spark: SparkSession, folder: str, pattern: str, school: DataFrame
     query.awaitTermination()
 
 
-def _run_complete(agg: DataFrame, out: str) -> None:
-    """Keep the full result of a streaming aggregation in the table at ``out``."""
-    query = (agg.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(f"{out}/table"))
+def _run_updates(agg: DataFrame, out: str) -> None:
+    """Keep a streaming aggregation current under ``out``: each micro-batch
+    writes only the keys it changed, into its own ``batch_id`` partition, so a
+    batch costs what it changed and a replayed batch rewrites its partition."""
+    query = (agg.writeStream.outputMode("update")
+             .foreachBatch(lambda df, batch_id: _write_batch(df, f"{out}/updates", batch_id))
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def current_values(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest value of every key written by ``_run_updates``."""
+    updates = spark.read.parquet(f"{out}/updates")
+    latest = [F.max_by(v, "batch_id").alias(v) for v in values]
+    return updates.groupBy(*keys).agg(*latest)
+
+
 def run_live_counts(spark: SparkSession, folder: str, pattern: str, out: str,
                     max_files: int | None = None) -> None:
     """Reports per trimmed school id, each report counted once however often or
@@ -128,12 +138,12 @@ def run_live_counts(spark: SparkSession, folder: str, pattern: str, out: str,
     reports = (visit_stream(spark, folder, pattern, max_files)
                .select("submission_id", ops.school_key_or_null().alias("schoolid"))
                .dropDuplicates(["submission_id"]))
-    _run_complete(reports.groupBy("schoolid").agg(F.count(F.lit(1)).alias("num_visits")), out)
+    _run_updates(reports.groupBy("schoolid").agg(F.count(F.lit(1)).alias("num_visits")), out)
 
 
 def live_counts_table(spark: SparkSession, out: str) -> DataFrame:
     """Per-school rows plus the overall row, which is their sum."""
-    schools = spark.read.parquet(f"{out}/table")
+    schools = current_values(spark, out, ["schoolid"], ["num_visits"])
     total = schools.agg(F.coalesce(F.sum("num_visits"), F.lit(0)).alias("num_visits"))
     return (schools.select(F.lit("school").alias("scope"), "schoolid", "num_visits")
             .unionByName(total.select(F.lit("all").alias("scope"),
@@ -151,4 +161,4 @@ def run_daily_counts(spark: SparkSession, folder: str, pattern: str, out: str,
     agg = (reports.where(F.col("visit_date").isNotNull()).groupBy("visit_date", "form_type")
            .agg(F.count(F.lit(1)).alias("num_reports"),
                 F.count(F.when(late, 1)).alias("num_late")))
-    _run_complete(agg, out)
+    _run_updates(agg, out)

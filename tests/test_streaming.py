@@ -86,7 +86,7 @@ def test_daily_counts_restart_equals_batch(spark, arrivals):
     streams.run_daily_counts(spark, landing, "*.parquet", out, max_files=1)
     _land(spark, staged, [0, 1, 2], landing)
     streams.run_daily_counts(spark, landing, "*.parquet", out, max_files=2)
-    got = spark.read.parquet(f"{out}/table")
+    got = streams.current_values(spark, out, ["visit_date", "form_type"], ["num_reports", "num_late"])
     from schoolstats.plans.streams import daily_visit_counts_stream
     want = daily_visit_counts_stream(spark, root)
     assert sorted(spark_rows(got.select(*want.columns))[0], key=repr) == \
