@@ -162,22 +162,26 @@ def visit_summary(school_visits: DataFrame) -> DataFrame:
     """Per school: reports, dated reports, distinct visit dates (in order of the
     first report holding each) and the comments in report order.
 
-    ``school_visits``: normalised reports with ``school_id``. One aggregation:
-    dates and comments are gathered sorted by report id, and ``array_distinct``
-    keeps each date's first occurrence.
+    ``school_visits``: normalised reports with ``school_id``. Reports are first
+    reduced per (school, date), which spreads a busy school over several
+    tasks and leaves one row per distinct date; only the comments, which the
+    result lists in full, are then gathered per school.
     """
     date_key = F.regexp_replace(F.btrim("date_text", F.lit(" ")), "/", "-")
-    dated = F.when(F.col("date_text").isNotNull(), F.struct("submission_id", date_key.alias("d")))
     commented = F.when(F.col("comments").isNotNull(),
                        F.struct("submission_id", strip_whitespace(F.col("comments")).alias("c")))
-    summary = school_visits.groupBy("school_id").agg(
-        F.count(F.lit(1)).cast("long").alias("num_stories"),
-        F.count("date_text").cast("long").alias("num_dated_visits"),
-        F.sort_array(F.collect_list(dated)).alias("_d"),
-        F.sort_array(F.collect_list(commented)).alias("_c"))
+    per_date = school_visits.groupBy("school_id", date_key.alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("date_text").alias("nd"),
+        F.min("submission_id").alias("first"), F.collect_list(commented).alias("cs"))
+    summary = per_date.groupBy("school_id").agg(
+        F.sum("n").cast("long").alias("num_stories"),
+        F.sum("nd").cast("long").alias("num_dated_visits"),
+        F.sort_array(F.collect_list(F.when(F.col("d").isNotNull(), F.struct("first", "d"))))
+        .alias("_d"),
+        F.sort_array(F.flatten(F.collect_list("cs"))).alias("_c"))
     return summary.select(
         "school_id", "num_stories", "num_dated_visits",
-        F.array_distinct(F.transform("_d", lambda x: x["d"])).alias("dates"),
+        F.transform("_d", lambda x: x["d"]).alias("dates"),
         F.transform("_c", lambda x: x["c"]).alias("comments"))
 
 
