@@ -60,3 +60,20 @@ def test_scope_by_district_partitions_enrolment(spark, scale):
     chained = (read_table(spark, root, "enrolment").join(classes, "clid")
                .join(dim.select("school_id"), "school_id").count())
     assert total == chained
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_directory_load_accounts_for_every_school(spark, scale):
+    from schoolstats.plans.inputs import Sources
+
+    root = data_dir(scale)
+    accepted = directory.load_school_directory(spark, root)
+    store = Sources(spark, root).store
+    rejected = spark.read.parquet(f"{store}/school_rejected")
+    distinct_rows = read_table(spark, root, "school").distinct().count()
+    assert accepted.count() + rejected.count() == distinct_rows
+    assert rejected.where(F.size("reasons") == 0).count() == 0
+    assert spark.read.parquet(f"{store}/boundary").count() == read_table(spark, root, "boundary").count()
+    first = sorted(map(tuple, accepted.collect()), key=repr)
+    again = directory.load_school_directory(spark, root)
+    assert sorted(map(tuple, again.collect()), key=repr) == first
