@@ -187,3 +187,16 @@ def test_second_cascade_deletes_nothing(spark):
     first = {r["table_name"]: r["rows_deleted"] for r in
              integrity.deletion_counts(tables, "student", doomed, refs).collect()}
     assert first["student"] > 0 and first["enrolment"] > 0
+
+
+def test_ancestor_walk_stops_at_roots_gaps_and_cycles(spark):
+    from schoolstats.operators import graph
+
+    boundary = spark.createDataFrame(
+        [(1, 2, "a"), (2, 1, "b"),            # a two-area cycle
+         (3, 4, "c"), (4, 0, "d"),            # a chain to a root
+         (5, 77, "e"), (6, None, "f")],       # a missing parent; a NULL parent
+        "id long, parent long, name string")
+    got = {(r["area_id"], r["ancestor_id"]): (r["depth"], r["complete"])
+           for r in graph.ancestor_closure(boundary).collect()}
+    assert got == {(1, 2): (1, False), (2, 1): (1, False), (3, 4): (1, True)}
