@@ -200,3 +200,16 @@ def test_ancestor_walk_stops_at_roots_gaps_and_cycles(spark):
     got = {(r["area_id"], r["ancestor_id"]): (r["depth"], r["complete"])
            for r in graph.ancestor_closure(boundary).collect()}
     assert got == {(1, 2): (1, False), (2, 1): (1, False), (3, 4): (1, True)}
+
+
+def test_components_of_a_long_chain_and_singletons(spark):
+    from schoolstats.operators import graph
+
+    chain = [(i, i + 1) for i in range(100, 160)]            # one path of 61 nodes
+    star = [(7, 3), (9, 3), (3, 5)]                          # a small group, smallest id 3
+    nodes = spark.createDataFrame([(n,) for n in list(range(100, 161)) + [3, 5, 7, 9, 42]], "node long")
+    edges = spark.createDataFrame(list(reversed(chain)) + star, "src long, dst long")
+    got = {r["node"]: r["label"] for r in graph.connected_components(nodes, edges).collect()}
+    assert all(got[n] == 100 for n in range(100, 161))
+    assert {got[n] for n in (3, 5, 7, 9)} == {3}
+    assert got[42] == 42
