@@ -32,7 +32,8 @@ def photo_blob_store(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     uploads = ops.photo_uploads(distinct_visits(s.visit_submission), with_content=True)
     store_new_blobs(spark, uploads, f"{s.store}/photo_blobs")
-    return uploads.select(*UPLOAD_COLUMNS)
+    uploads.select(*UPLOAD_COLUMNS).write.mode("overwrite").parquet(f"{s.store}/photo_uploads")
+    return spark.read.parquet(f"{s.store}/photo_uploads")
 
 
 def verified_photo_paths(spark: SparkSession, root: str, prefix: str = "photos/") -> DataFrame:

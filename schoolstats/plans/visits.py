@@ -3,6 +3,7 @@ per-school and per-area summaries of who has been visited."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +69,18 @@ def normalise_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_visit_answers(spark: SparkSession, root: str) -> DataFrame:
-    """One answer row per report and question; rejected reports are recorded."""
+    """One answer row per report and question; rejected reports are recorded.
+    The parsed entries feed both outputs, so they are cached while the two
+    tables are written, and the stored answers are returned."""
     r = Reports(spark, root)
-    entries = r.entries()
+    entries = r.entries().persist(StorageLevel.MEMORY_AND_DISK)
     rejected = (ops.entry_flags(entries).where(F.col("bad_answers"))
                 .select("submission_id", F.lit("bad_answers").alias("reason")))
     rejected.write.mode("overwrite").parquet(f"{r.src.store}/answer_rejections")
-    return ops.parse_answers(entries).select("submission_id", "question_id", "answer")
+    answers = ops.parse_answers(entries).select("submission_id", "question_id", "answer")
+    answers.write.mode("overwrite").parquet(f"{r.src.store}/answers")
+    entries.unpersist()
+    return spark.read.parquet(f"{r.src.store}/answers")
 
 
 def visit_totals(spark: SparkSession, root: str) -> DataFrame:
