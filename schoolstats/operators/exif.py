@@ -10,9 +10,11 @@ files give no rows; a file that breaks the layout gives one error row.
 from __future__ import annotations
 
 import struct
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ THUMB_OFFSET, THUMB_LENGTH = 0x0201, 0x0202
 MAX_ENTRIES = 1000
 MAX_DIRECTORIES = 16
 
+# Ship this module's functions to the Python workers by value, so executors
+# run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TAG_SCHEMA = ("hash_file string, directory string, tag int, type int, count long, "
               "text string, numbers array<double>, tiff_offset int, error string")
 

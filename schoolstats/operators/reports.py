@@ -4,14 +4,20 @@ best file for each constituency by fuzzy name match."""
 from __future__ import annotations
 
 import difflib
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+# Ship this module's functions to the Python workers by value, so executors
+# run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Report languages, each a sub-folder holding the same file names.
 LANGUAGES = ("Kannada", "English")
 
