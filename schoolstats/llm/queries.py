@@ -11,15 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolstats.llm.decontamination import find_items
 from schoolstats.llm.html_text import extract_main_text
 from schoolstats.llm.importance import apply_rules, log_ratios
+from schoolstats.llm.packing import pack_documents
 from schoolstats.llm.quality import KEEP_FROM, fit_quality, quality_score
 from schoolstats.llm.sharding import shuffle_into_shards
 from schoolstats.llm.simhash import near_duplicates
+from schoolstats.llm.substring_dedup import repeated_passages
 from schoolstats.llm.token_counts import count_tokens, read_pieces
 from schoolstats.llm.toxicity import TOXIC_FROM, fit_toxicity, toxicity_score
 
 SHARDS = 24
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,6 +36,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document. Labels are learnt from three of four folds;
     ``held_out`` marks the documents of the fourth."""
@@ -64,9 +74,8 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, root: str,
                           tokenizer_dir: str | None = None) -> DataFrame:
     """Words and greedy word pieces of every document."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return count_tokens(_table(spark, root, "documents"),
-                        read_pieces(os.path.join(folder, "piece_bpe_32k.model")))
+                        read_pieces(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +83,11 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     return extract_main_text(_table(spark, root, "pages"))
 
 
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(_table(spark, root, "documents"))
+
+
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(_table(spark, root, "documents"))
@@ -85,3 +99,15 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     trusted = _table(spark, root, "labels").where(F.col("quality") == 1)
     return apply_rules(docs, log_ratios(docs, trusted))
+
+
+def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return find_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def pack_all_documents(spark: SparkSession, root: str,
+                       tokenizer_dir: str | None = None) -> DataFrame:
+    """Token pieces of every document and their places in training sequences."""
+    return pack_documents(_table(spark, root, "documents"),
+                          tokenizer_file(BYTE_RANKS, tokenizer_dir))
