@@ -36,7 +36,7 @@ def _size_class(count: int) -> int:
 
 def _of_class(lows: np.ndarray, size_class: int) -> np.ndarray:
     """Smallest hashes, made different for every size class."""
-    return lows + np.uint64(size_class) * _FACTORS[0]
+    return lows + np.uint64(size_class) * _FACTORS[:1]
 
 
 def _items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
