@@ -40,7 +40,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42,
 
     Rows: (doc_id, text, size, shard, slot, grown_shard). ``slot`` counts from 0
     without gaps in each shard; ``grown_shard`` is the shard with one more
-    shard. The same seed gives the same order. Null texts are kept as null;
+    shard. The seed decides the shards; the order inside them is new on every
+    run, so write the result before using it twice. Null texts are kept as null;
     rows that repeat a doc_id share its shard and have slots of their own; other
     columns are left out; no documents give no rows.
     """
