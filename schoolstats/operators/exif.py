@@ -29,9 +29,6 @@ SUB_DIRECTORIES = {EXIF_POINTER: "exif", GPS_POINTER: "gps", INTEROP_POINTER: "i
 # Thumbnail position tags of the second image directory.
 THUMB_OFFSET, THUMB_LENGTH = 0x0201, 0x0202
 
-MAX_ENTRIES = 1000
-MAX_DIRECTORIES = 16
-
 # Ship this module's functions to the Python workers by value, so executors
 # run them without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +38,10 @@ TAG_SCHEMA = ("hash_file string, directory string, tag int, type int, count long
 
 
 class LayoutError(ValueError):
-    pass
+    """A break of the layout, with the tags read before it."""
+
+    start: int | None = None
+    rows: tuple | list = ()
 
 
 def tiff_span(data: bytes) -> tuple[int, int] | None:
@@ -81,28 +81,39 @@ def _values(order: str, ftype: int, count: int, raw: bytes):
 
 
 def read_tags(data: bytes) -> tuple[int | None, list[tuple]]:
-    """(tiff offset, [(directory, tag, type, count, text, numbers)]) of one file."""
+    """(tiff offset, [(directory, tag, type, count, text, numbers)]) of one file.
+    The error raised for a broken file holds what was read before the fault."""
     span = tiff_span(data)
     if span is None:
         return None, []
     start, end = span
-    tiff = data[start:end]
+    rows: list[tuple] = []
+    try:
+        _walk_directories(data[start:end], rows)
+    except (LayoutError, struct.error) as exc:
+        fault = LayoutError(str(exc))
+        fault.start, fault.rows = start, rows
+        raise fault from exc
+    return start, rows
+
+
+def _walk_directories(tiff: bytes, rows: list[tuple]) -> None:
+    """Append the tags of every directory. No directory is read twice, and each
+    must fit the data, so the data's length bounds the work."""
     if len(tiff) < 8 or tiff[:2] not in (b"II", b"MM"):
         raise LayoutError("bad TIFF header")
     order = "<" if tiff[:2] == b"II" else ">"
     first = struct.unpack(f"{order}I", tiff[4:8])[0]
-    pending, seen, rows = [("image", first)], set(), []
+    pending, seen = [("image", first)], set()
     while pending:
         name, offset = pending.pop(0)
         if offset in seen:
             raise LayoutError(f"{name} directory repeats an earlier one")
-        if len(seen) >= MAX_DIRECTORIES:
-            raise LayoutError("too many directories")
         seen.add(offset)
         if offset + 2 > len(tiff):
             raise LayoutError(f"{name} directory outside the data")
         n = struct.unpack(f"{order}H", tiff[offset:offset + 2])[0]
-        if n > MAX_ENTRIES or offset + 2 + 12 * n > len(tiff):
+        if offset + 2 + 12 * n > len(tiff):
             raise LayoutError(f"{name} directory truncated")
         for i in range(n):
             entry = tiff[offset + 2 + 12 * i: offset + 14 + 12 * i]
@@ -128,7 +139,6 @@ def read_tags(data: bytes) -> tuple[int | None, list[tuple]]:
                 nxt = struct.unpack(f"{order}I", tiff[end:end + 4])[0]
                 if nxt:
                     pending.append(("thumbnail", nxt))
-    return start, rows
 
 
 def _tags_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,12 +147,14 @@ def _tags_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for hash_file, content in zip(batch["hash_file"], batch["content"]):
+            fault = None
             try:
                 start, rows = read_tags(bytes(content) if content is not None else b"")
-                out.extend((hash_file, d, t, ty, c, tx, nums, start, None)
-                           for d, t, ty, c, tx, nums in rows)
-            except (LayoutError, struct.error) as exc:
-                out.append((hash_file, None, None, None, None, None, None, None, str(exc)))
+            except LayoutError as exc:
+                fault, start, rows = str(exc), exc.start, exc.rows
+            out.extend((hash_file, *row, start, None) for row in rows)
+            if fault:
+                out.append((hash_file, None, None, None, None, None, None, None, fault))
         yield pd.DataFrame(out, columns=columns)
 
 

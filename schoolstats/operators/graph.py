@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from schoolstats.session import checkpoint_dir
 
 
-def ancestor_closure(boundary: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_closure(boundary: DataFrame) -> DataFrame:
     """Every ancestor of every area, following parent pointers.
 
     A walk stops at a root (parent 0 or NULL), at a parent id with no row, or
@@ -28,7 +28,7 @@ def ancestor_closure(boundary: DataFrame, max_rounds: int = 10_000) -> DataFrame
                                F.col("parent").alias("cur_parent"), F.lit(0).alias("depth"),
                                F.array(F.col("id")).alias("path"))
     emitted, endings = [], []
-    for _ in range(max_rounds):
+    while True:
         at_root = F.col("cur_parent").isNull() | (F.col("cur_parent") == 0)
         step = frontier.join(nodes, frontier["cur_parent"] == nodes["node"], "left")
         ending = step.select(
@@ -46,8 +46,6 @@ def ancestor_closure(boundary: DataFrame, max_rounds: int = 10_000) -> DataFrame
         emitted.append(frontier.select("area_id", F.col("cur").alias("ancestor_id"), "depth"))
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("ancestor walk did not finish")
     pairs = reduce(DataFrame.unionByName, emitted)
     ends = reduce(DataFrame.unionByName, endings).select(
         "area_id", (F.col("end") == "root").alias("complete"))
@@ -55,7 +53,7 @@ def ancestor_closure(boundary: DataFrame, max_rounds: int = 10_000) -> DataFrame
         "area_id", "ancestor_id", F.col("depth").cast("int").alias("depth"), "complete")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes``: column ``node``. ``edges``: ``src``, ``dst`` (either direction).
@@ -70,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                            .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nl")))
         merged = (labels.join(from_neighbours, "node", "left")
@@ -84,4 +82,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError("components did not converge")

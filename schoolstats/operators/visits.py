@@ -23,6 +23,14 @@ def distinct_visits(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["submission_id"])
 
 
+def without_photo_bytes(raw: DataFrame) -> DataFrame:
+    """Reports whose photos keep their name and check mark only. Applied right at
+    the scan, it also keeps the pictures from being read."""
+    light = F.arrays_zip("photos.filename", "photos.verified").cast(
+        "array<struct<filename:string,verified:string>>")
+    return raw.withColumn("photos", light)
+
+
 def school_key(c="schoolid"):
     """The school id text of a report with blanks trimmed from both ends."""
     return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" "))

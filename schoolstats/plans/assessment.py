@@ -60,8 +60,8 @@ def _read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_assessed_student_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Store the cohort denominators partitioned by assessment; rebuilding an
-    assessment replaces only its partition."""
+    """Store the cohort denominators partitioned by assessment. A rebuild replaces
+    the whole table."""
     r = Results(spark, root)
     path = f"{r.src.store}/assessed_student_facts"
     write_partitions(r.assessed, path, ["assessment_id"])

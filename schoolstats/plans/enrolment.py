@@ -14,7 +14,8 @@ FACT_COLUMNS = ["ayid", "school_id", "school_name", "cluster_id", "sex", "mt", "
 
 def build_enrolment_facts(spark: SparkSession, root: str) -> DataFrame:
     """Pre-aggregate enrolment per year, school, sex and mother tongue and store it
-    partitioned by year; rebuilding a year replaces only that year."""
+    partitioned by year. A rebuild replaces the whole table, so years that left
+    the source leave the facts too."""
     src = Sources(spark, root)
     path = f"{src.store}/enrolment_facts"
     write_partitions(src.facts(None), path, ["ayid"])

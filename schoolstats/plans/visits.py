@@ -12,6 +12,7 @@ from schoolstats.operators import visits as ops
 from schoolstats.operators.hierarchy import AREA_LEVELS, explode_levels
 from schoolstats.operators.ordering import top_k
 from schoolstats.plans.inputs import Sources
+from schoolstats.sources.sinks import write_partitions
 
 
 class Reports:
@@ -19,7 +20,7 @@ class Reports:
 
     def __init__(self, spark: SparkSession, root: str):
         self.src = Sources(spark, root)
-        self.visits = ops.distinct_visits(self.src.visit_submission)
+        self.visits = ops.distinct_visits(ops.without_photo_bytes(self.src.visit_submission))
 
     def entries(self) -> DataFrame:
         return ops.answer_entries(self.visits, self.src.survey_question)
@@ -51,13 +52,13 @@ def survey_questionnaire(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_visits(spark: SparkSession, root: str) -> DataFrame:
     """Form checks of every report; accepted and rejected reports are stored
-    apart (one folder each, by the ``accepted`` partition)."""
+    apart (one folder each, by the ``accepted`` partition), with the names of
+    their photos. Each run replaces both."""
     r = Reports(spark, root)
     checked = ops.validate_visits(r.visits, r.entries()).select(
         "submission_id", F.size("reasons").__eq__(0).alias("accepted"), "reasons")
     path = f"{r.src.store}/validated_reports"
-    (r.visits.join(checked, "submission_id").write.mode("overwrite")
-     .partitionBy("accepted").parquet(path))
+    write_partitions(r.visits.join(checked, "submission_id"), path, ["accepted"])
     return (spark.read.parquet(path)
             .select("submission_id", F.col("accepted").cast("boolean").alias("accepted"),
                     "reasons"))

@@ -11,9 +11,9 @@ _INSERT = r"(?is)^\s*INSERT\s+INTO\s+[^\s(]+\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s
 
 # A value: a geometry call around a quoted WKT string (with an optional SRID),
 # a quoted string with '' standing for one quote, or a bare word.
-_GEOMETRY = r"\w+\(\s*'(?:[^']|'')*'\s*(?:,\s*-?\d+\s*)?\)"
-_VALUE = rf"(?s){_GEOMETRY}|'(?:[^']|'')*'|[^,\s]+"
-_GEOMETRY_PARTS = r"(?s)^\w+\(\s*'((?:[^']|'')*)'\s*(?:,\s*(-?\d+)\s*)?\)$"
+_GEOMETRY = r"\w+\(\s*'[^']*+(?:''[^']*+)*+'\s*(?:,\s*-?\d+\s*)?\)"
+_VALUE = rf"(?s){_GEOMETRY}|'[^']*+(?:''[^']*+)*+'|[^,\s]+"
+_GEOMETRY_PARTS = r"(?s)^\w+\(\s*'([^']*+(?:''[^']*+)*+)'\s*(?:,\s*(-?\d+)\s*)?\)$"
 
 
 def _literal(token):

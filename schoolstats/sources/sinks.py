@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
-    it holds; a rebuild of a year or assessment never doubles its rows."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the table at ``path`` with ``df``, partitioned by ``partition_by``.
+    Partitions that ``df`` no longer has are gone afterwards."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job stores, or an empty one if it has stored nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
     """Cast ``df`` to ``schema``; a column absent from the input gets its default.
 

@@ -25,14 +25,15 @@ from schoolstats.functions import utc_date
 from schoolstats.operators import photos as photo_ops
 from schoolstats.operators import visits as ops
 from schoolstats.schemas import VISIT_SUBMISSION
+from schoolstats.sources.tables import read_stored
 
 LATE_DAYS = 30
 
 
 def visit_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                  max_files: int | None = None) -> DataFrame:
-    """Visit reports arriving as Parquet files in ``folder`` whose names match
-    ``pattern``."""
+    """Visit reports arriving as Parquet files whose names match ``pattern``.
+    ``folder`` is their folder, or a pattern for folders and files."""
     reader = spark.readStream.schema(VISIT_SUBMISSION).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -42,7 +43,9 @@ def visit_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 def _read_other_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col("batch_id") != batch_id)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -69,7 +72,7 @@ def store_visit_batch(batch: DataFrame, batch_id: int, school: DataFrame, questi
     visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
     entries = ops.answer_entries(visits, questions)
     answers = ops.parse_answers(entries)
-    outcomes = ops.visit_outcomes(visits, entries, answers, school).persist(
+    outcomes = ops.visit_outcomes(ops.without_photo_bytes(visits), entries, answers, school).persist(
         StorageLevel.MEMORY_AND_DISK)
     accepted = outcomes.where(F.col("accepted")).select("submission_id")
     good = visits.join(accepted, "submission_id", "left_semi")
@@ -113,6 +116,22 @@ def run_ingest(spark: SparkSession, folder: str, pattern: str, school: DataFrame
     query.awaitTermination()
 
 
+def run_outcome_counts(spark: SparkSession, folder: str, pattern: str, school: DataFrame,
+                       questions: DataFrame, out: str, max_files: int | None = None) -> None:
+    """Count accepted reports and rejection reasons of every new report, without
+    storing the reports."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        entries = ops.answer_entries(batch, questions)
+        outcomes = ops.visit_outcomes(batch, entries, ops.parse_answers(entries), school)
+        _write_batch(outcome_counts(outcomes), f"{out}/outcome_counts", batch_id)
+
+    reports = ops.without_photo_bytes(visit_stream(spark, folder, pattern, max_files))
+    query = (reports.dropDuplicates(["submission_id"]).writeStream.foreachBatch(count)
+             .option("checkpointLocation", f"{out}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def _run_updates(agg: DataFrame, out: str) -> None:
     """Keep a streaming aggregation current under ``out``: each micro-batch
     writes only the keys it changed, into its own ``batch_id`` partition, so a
@@ -124,9 +143,11 @@ def _run_updates(agg: DataFrame, out: str) -> None:
     query.awaitTermination()
 
 
-def current_values(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of every key written by ``_run_updates``."""
-    updates = spark.read.parquet(f"{out}/updates")
+def current_values(spark: SparkSession, out: str, keys: list[str], values: list[str],
+                   types: str) -> DataFrame:
+    """The latest value of every key written by ``_run_updates``; ``types`` are the
+    columns and their types."""
+    updates = read_stored(spark, f"{out}/updates", f"{types}, batch_id long")
     latest = [F.max_by(v, "batch_id").alias(v) for v in values]
     return updates.groupBy(*keys).agg(*latest)
 
@@ -143,7 +164,8 @@ def run_live_counts(spark: SparkSession, folder: str, pattern: str, out: str,
 
 def live_counts_table(spark: SparkSession, out: str) -> DataFrame:
     """Per-school rows plus the overall row, which is their sum."""
-    schools = current_values(spark, out, ["schoolid"], ["num_visits"])
+    schools = current_values(spark, out, ["schoolid"], ["num_visits"],
+                             "schoolid string, num_visits long")
     total = schools.agg(F.coalesce(F.sum("num_visits"), F.lit(0)).alias("num_visits"))
     return (schools.select(F.lit("school").alias("scope"), "schoolid", "num_visits")
             .unionByName(total.select(F.lit("all").alias("scope"),
