@@ -1,16 +1,14 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
-from schoolstats.functions.dates import MONTHS, date_parts
 from schoolstats.functions.numbers import distance_km, percent
 from schoolstats.functions.parsing import (digits_id, gender_label, is_blank, is_digits,
                                            is_email, is_photo_name, parse_point,
                                            parse_visit_date, strip_controls, utc_date)
-from schoolstats.functions.text import (clean_text, display_text, pack_fields,
-                                        title_case, unpack_fields)
+from schoolstats.functions.text import display_text, title_case
 
 __all__ = [
-    "MONTHS", "clean_text", "date_parts", "digits_id", "display_text", "distance_km", "gender_label", "is_blank",
-    "is_digits", "is_email", "is_photo_name", "pack_fields", "parse_point",
-    "parse_visit_date", "percent", "strip_controls", "title_case", "unpack_fields",
+    "digits_id", "display_text", "distance_km", "gender_label", "is_blank",
+    "is_digits", "is_email", "is_photo_name", "parse_point",
+    "parse_visit_date", "percent", "strip_controls", "title_case",
     "utc_date",
 ]

@@ -28,28 +28,3 @@ def title_case(c: Column) -> Column:
     """
     parts = F.regexp_extract_all(c, F.lit(_WORD_OR_GAP), 0)
     return F.when(c.isNotNull(), F.array_join(F.transform(parts, _capitalise), ""))
-
-
-def clean_text(c: Column, mode: str) -> Column:
-    """``upper``, ``lower``, ``strip`` (blanks, tabs, CR, LF at both ends) or ``blank``
-    (trim spaces only)."""
-    if mode == "upper":
-        return F.upper(c)
-    if mode == "lower":
-        return F.lower(c)
-    if mode == "strip":
-        return F.btrim(c, F.lit(" \t\r\n"))
-    if mode == "blank":
-        return F.btrim(c, F.lit(" "))
-    raise ValueError(f"unknown mode {mode!r}")
-
-
-def pack_fields(*cols: Column, sep: str = "|") -> Column:
-    """Join fields into one ``|``-separated value."""
-    return F.concat_ws(sep, *cols)
-
-
-def unpack_fields(c: Column, index: int, sep: str = "|") -> Column:
-    """Field ``index`` (1-based) of a packed value; NULL when absent."""
-    return F.try_element_at(F.split(c, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep),
-                            F.lit(index))

@@ -5,9 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from schoolstats.functions import (clean_text, date_parts, display_text, distance_km, is_blank,
-                                   is_digits, is_email, is_photo_name, pack_fields, parse_point,
-                                   parse_visit_date, percent, title_case, unpack_fields)
+from schoolstats.functions import (display_text, distance_km, is_blank, is_digits, is_email,
+                                   is_photo_name, parse_point, parse_visit_date, percent, title_case)
 
 
 def one(spark, expr, value, dtype="string"):
@@ -23,16 +22,6 @@ def test_display_and_title_case(spark):
     assert one(spark, title_case, None) is None
 
 
-def test_clean_and_pack(spark):
-    assert one(spark, lambda c: clean_text(c, "strip"), "\t a b \r\n") == "a b"
-    assert one(spark, lambda c: clean_text(c, "blank"), "\t a ") == "\t a"
-    row = spark.createDataFrame([("a", "b|c")], "x string, y string").select(
-        pack_fields(F.col("x"), F.col("y")).alias("p")).first()["p"]
-    assert row == "a|b|c"
-    assert one(spark, lambda c: unpack_fields(c, 2), "a|b|c") == "b"
-    assert one(spark, lambda c: unpack_fields(c, 9), "a|b") is None
-
-
 @pytest.mark.parametrize("num,den,want", [(23, 160, 14.38), (1, 3, 33.33), (0, 5, 0.0), (1, 0, None),
                                           (2, 3, 66.67), (1, 8, 12.5)])
 def test_percent_half_up(spark, num, den, want):
@@ -86,8 +75,3 @@ def test_distance(spark):
     assert round(got[0], 2) == 111.19
     assert got[1] < 25
     assert got[2] is None
-
-
-def test_date_parts(spark):
-    got = one(spark, date_parts, dt.date(2024, 3, 5), "date")
-    assert (got["year"], got["month"], got["day"], got["month_name"]) == (2024, 3, 5, "March")
