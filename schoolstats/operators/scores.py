@@ -115,12 +115,10 @@ def sittings_in_classes(student_eval: DataFrame, question: DataFrame, assessment
     assessment's year, of any status. ``band`` is NULL when the student has no
     usable question.
 
-    Sittings, enrolment and students all meet on the student id alone, the
-    year being a filter after the join, so one hash partitioning on the
-    student serves both joins and the de-duplication after them (a repeated
-    enrolment row counts once per assessment and class). The shuffles are
-    planned by Spark, so adaptive execution can split a student holding many
-    rows.
+    Sittings, enrolment and students meet on the student id alone, the year
+    being a filter after the join. A repeated enrolment row counts once per
+    assessment and class. The shuffles are planned by Spark, so adaptive
+    execution can split a student holding many rows.
     """
     sat = sittings(student_eval, question)
     tests = assessment.select(F.col("id").alias("assessment_id"), F.col("ayid").alias("_test_year"),
