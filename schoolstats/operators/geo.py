@@ -26,13 +26,17 @@ def _points(geo_point: DataFrame, kinds) -> DataFrame:
             .select("kind", "ref", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")))
 
 
+def located_areas(geo_point: DataFrame, boundary: DataFrame) -> DataFrame:
+    """Areas with a readable point, under their stored names."""
+    areas = boundary.select(F.col("id").alias("ref"), "name")
+    return _points(geo_point, AREA_KINDS).join(areas, "ref").select(
+        "kind", F.col("ref").alias("area_id"), F.col("name").alias("_stored"), "lon", "lat")
+
+
 def area_points(geo_point: DataFrame, boundary: DataFrame) -> DataFrame:
     """Areas with a readable point: id, title-cased name and position, numbered
     within each kind by stored name, then id, lon and lat."""
-    areas = boundary.select(F.col("id").alias("ref"), "name")
-    rows = _points(geo_point, AREA_KINDS).join(areas, "ref").select(
-        "kind", F.col("ref").alias("area_id"), F.col("name").alias("_stored"), "lon", "lat")
-    numbered = number_within(rows, ["kind"], [F.col("_stored").asc(), F.col("area_id").asc(),
+    numbered = number_within(located_areas(geo_point, boundary), ["kind"], [F.col("_stored").asc(), F.col("area_id").asc(),
                                               F.col("lon").asc(), F.col("lat").asc()])
     return numbered.select("kind", "area_id", title_case(F.col("_stored")).alias("name"),
                            "lon", "lat", "position")
@@ -94,9 +98,10 @@ def within_radius(points: DataFrame, km: float = 2.0, key: str = "school_id") ->
 
 def map_layers(areas: DataFrame, schools: DataFrame, villages: DataFrame) -> DataFrame:
     """District, block, cluster and school points and villages in one table, with
-    the zoom range in which each layer shows."""
+    the zoom range in which each layer shows. ``areas`` come from ``located_areas``."""
     area_rows = areas.where(F.col("kind").isin("district", "block", "cluster")).select(
-        F.col("kind").alias("layer"), F.col("area_id").alias("id"), "name", "lon", "lat")
+        F.col("kind").alias("layer"), F.col("area_id").alias("id"), title_case(F.col("_stored")).alias("name"),
+        "lon", "lat")
     school_rows = schools.where(F.col("type") == 1).select(
         F.lit("school").alias("layer"), F.col("school_id").alias("id"), "name", "lon", "lat")
     village_rows = villages.select(F.lit("village").alias("layer"), F.lit(None).cast("long").alias("id"),

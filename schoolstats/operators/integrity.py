@@ -8,15 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keeps rows apart that differ in a NULL or in a fraction of a second.
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def duplicate_keys(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many
-    distinct whole rows hold each. Values are compared exactly as stored."""
+    distinct whole rows hold each. Values are compared exactly as stored; keys with
+    a NULL part are left out. The scan reduces each row to a digest, so that wide
+    columns never cross the network."""
     key = list(key)
     key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in key])
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("num_rows")).where(F.col("num_rows") > 1)
-    distinct_rows = df.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("num_distinct_rows"))
-    return (counts.join(distinct_rows, key)
+    whole_row = F.sha2(F.to_json(F.struct(*df.columns), _EXACT_JSON), 256)
+    return (df.dropna(subset=key).groupBy(*key, whole_row.alias("_digest"))
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy(*key).agg(F.sum("_copies").alias("num_rows"),
+                               F.count(F.lit(1)).alias("num_distinct_rows"))
+            .where(F.col("num_rows") > 1)
             .select(F.lit(table).alias("table_name"), key_text.alias("key_value"),
                     F.col("num_rows").cast("long"), F.col("num_distinct_rows").cast("long")))
 

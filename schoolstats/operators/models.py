@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -29,13 +30,21 @@ def _fill(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     return df.fillna({c: "(none)" for c in categorical})
 
 
+def _fit(pipeline: Pipeline, train: DataFrame, categorical: Sequence[str]):
+    """Fit on rows computed once: every stage and iteration reads them again."""
+    rows = _fill(train, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    model = pipeline.fit(rows)
+    rows.unpersist()
+    return model
+
+
 def fit_endline_model(train: DataFrame, categorical: Sequence[str]):
     """Linear model of the last-round score from the first-round score and the
     student's profile."""
     pipeline = Pipeline(stages=[*_features(categorical, ["baseline_score"]),
                                 LinearRegression(featuresCol="features", labelCol="endline_score",
                                                  regParam=0.01, elasticNetParam=0.0)])
-    return pipeline.fit(_fill(train, categorical))
+    return _fit(pipeline, train, categorical)
 
 
 def predict_endline(model, rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
@@ -50,7 +59,7 @@ def fit_dropout_model(train: DataFrame, categorical: Sequence[str], numeric: Seq
     pipeline = Pipeline(stages=[*_features(categorical, numeric),
                                 LogisticRegression(featuresCol="features", labelCol="label",
                                                    regParam=0.01, maxIter=50)])
-    return pipeline.fit(_fill(train, categorical))
+    return _fit(pipeline, train, categorical)
 
 
 def dropout_risk(model, rows: DataFrame, categorical: Sequence[str]) -> DataFrame:

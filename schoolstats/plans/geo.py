@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstats.operators import geo, graph
-from schoolstats.operators.hierarchy import villages
 from schoolstats.plans.inputs import Sources
 from schoolstats.sources.sinks import store_and_export
 
@@ -45,7 +44,7 @@ def school_proximity_groups(spark: SparkSession, root: str, km: float = 2.0) ->
 def map_layers(spark: SparkSession, root: str) -> DataFrame:
     """All map layers with their zoom ranges, exported as JSON documents."""
     s = Sources(spark, root)
-    layers = geo.map_layers(geo.area_points(s.geo_point, s.boundary),
+    layers = geo.map_layers(geo.located_areas(s.geo_point, s.boundary),
                             geo.school_points(s.geo_point, s.school, s.boundary),
-                            villages(s.address))
+                            s.address.select(F.col("area").alias("village")).distinct())
     return store_and_export(layers, f"{s.store}/map_layers")
