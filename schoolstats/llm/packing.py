@@ -25,6 +25,8 @@ from schoolstats.session import checkpoint_dir
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
+# One token wherever a text spells it out; its id follows the ranks.
+END_OF_TEXT = "<|endoftext|>"
 BLOCK_PIECES = 8192
 ISLANDS = 2
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -40,13 +42,13 @@ class TokenIds:
         table = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=table,
-                                     special_tokens={})
-        self._encode = lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
+                                     special_tokens={END_OF_TEXT: len(table)})
+        self._encode = lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
         self._after_space = Memo(lambda word: self._encode(" " + word))
 
     def __call__(self, text: str) -> bytes:
         """The ids as 32-bit numbers, one after the other."""
-        if "  " in text:
+        if "  " in text or END_OF_TEXT in text:
             return self._encode(text)
         first, *rest = text.split(" ")
         return self._encode(first) + b"".join(map(self._after_space.__getitem__, rest))

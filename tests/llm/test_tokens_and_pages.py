@@ -23,7 +23,8 @@ def docs(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["school", "Räume", "it's", "12", "  ", "\n"])
                          for _ in range(rng.randrange(300)))) for i in range(300)]
-    rows += [(900, None), (901, ""), (902, "word " * 30_000), (5, rows[5][1])]
+    rows += [(900, None), (901, ""), (902, "word " * 30_000), (5, rows[5][1]),
+             (903, "one\n <|endoftext|> two<|endoftext|>")]
     return spark.createDataFrame([(i, t, "x", "y", "z") for i, t in rows], SCHEMA)
 
 
