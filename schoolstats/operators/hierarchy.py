@@ -130,24 +130,3 @@ def school_profile(dim: DataFrame, school: DataFrame, address: DataFrame,
         display_text(F.col("_village"), "-").alias("village"),
         display_text(F.col("_pincode"), "-").alias("pincode"),
     )
-
-
-def school_representatives(links: DataFrame, reps: DataFrame) -> DataFrame:
-    """Each school's state (MLA) and national (MP) constituency with the elected
-    member, labelled ``name (party)``.
-
-    ``links``: sid, mla_const_id, mp_const_id. ``reps``: id, const_ward_name,
-    current_elected_rep, current_elected_party. The one representatives table
-    is joined twice under two roles.
-    """
-    def role(prefix: str) -> DataFrame:
-        return reps.select(
-            F.col("id").alias(f"{prefix}_const_id"),
-            F.col("const_ward_name").alias(f"{prefix}_constituency"),
-            F.concat_ws(" ", F.col("current_elected_rep"),
-                        F.concat(F.lit("("), F.coalesce(F.col("current_elected_party"), F.lit("-")),
-                                 F.lit(")"))).alias(f"{prefix}_member"))
-    return (links.select(F.col("sid").alias("school_id"), "mla_const_id", "mp_const_id")
-            .join(role("mla"), "mla_const_id", "left").join(role("mp"), "mp_const_id", "left")
-            .select("school_id", "mla_const_id", "mla_constituency", "mla_member",
-                    "mp_const_id", "mp_constituency", "mp_member"))

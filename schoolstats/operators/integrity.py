@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Grades a graded question can have.
+GRADES = ("A", "B", "C", "D", "E")
+
 # Keeps rows apart that differ in a NULL or in a fraction of a second.
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -59,6 +62,29 @@ def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str, relation:
         F.col("num_rows").cast("long"))
 
 
+def mark_anomalies(student_eval: DataFrame, question: DataFrame) -> DataFrame:
+    """Marks and grades that cannot be used as entered: one row per (qid, stuid,
+    anomaly). Rows are reduced per (qid, stuid) before the shuffle, and repeats are
+    found by comparing the smallest with the greatest entry."""
+    asked = question.select(F.col("id").alias("qid"), "qtype", "minmarks", "maxmarks",
+                            F.lit(True).alias("_known"))
+    mark, grade = F.col("mark"), F.col("grade")
+    checks = {
+        "no_question": F.col("_known").isNull(),
+        "out_of_range": (F.col("qtype") == 1) & ((mark < F.col("minmarks")) | (mark > F.col("maxmarks"))),
+        "bad_grade": (F.col("qtype") == 0) & ~F.upper(F.trim(grade)).isin(*GRADES),
+        "both_values": mark.isNotNull() & grade.isNotNull(),
+        "missing_value": mark.isNull() & grade.isNull(),
+    }
+    entry = F.struct("mark", "grade")
+    per_key = (student_eval.join(asked, "qid", "left").groupBy("qid", "stuid")
+               .agg(*[F.bool_or(F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()],
+                    (F.min(entry) != F.max(entry)).alias("conflicting_repeat")))
+    found = F.array_compact(F.array(*[F.when(F.col(name), F.lit(name))
+                                      for name in (*checks, "conflicting_repeat")]))
+    return per_key.select("qid", "stuid", F.explode(found).alias("anomaly"))
+
+
 def cascade_delete(tables: Mapping[str, DataFrame], root: str, doomed: DataFrame,
                    references: Mapping[str, str], key: str = "id") -> dict[str, DataFrame]:
     """Tables with the doomed rows of ``root`` and every row referencing them

@@ -91,10 +91,10 @@ def student_scores(student_eval: DataFrame, question: DataFrame) -> DataFrame:
 
 
 def sittings(student_eval: DataFrame, question: DataFrame) -> DataFrame:
-    """(stuid, assessment_id, band) for every assessment a student has any row
-    in; ``band`` is NULL when no row is usable."""
+    """(stuid, assessment_id, score, band) for every assessment a student has any
+    row in; ``score`` and ``band`` are NULL when no row is usable."""
     return pooled_scores(question_values(student_eval, question),
-                         ["stuid", "assessment_id"]).select("stuid", "assessment_id", "band")
+                         ["stuid", "assessment_id"]).select("stuid", "assessment_id", "score", "band")
 
 
 def class_dimension(classroom: DataFrame, school: DataFrame, boundary: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def sittings_in_classes(student_eval: DataFrame, question: DataFrame, assessment
     return (sat.join(tests, "assessment_id").join(classes, "stuid")
             .where(F.col("ayid") == F.col("_test_year")).join(people, "stuid")
             .dropDuplicates(["stuid", "assessment_id", "class_id"])
-            .select("stuid", "assessment_id", "programme_type", "class_id", "sex", "mt", "band"))
+            .select("stuid", "assessment_id", "programme_type", "class_id", "sex", "mt", "score", "band"))
 
 
 def in_matching_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def in_matching_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def assessed_students(student_eval: DataFrame, question: DataFrame, assessment: DataFrame,
                       student: DataFrame, enrolment: DataFrame, classes: DataFrame) -> DataFrame:
     """Student-level rows (stuid, assessment_id, class_id, school_id, cohort, sex,
-    mt, band) of every counted sitting."""
+    mt, score, band) of every counted sitting."""
     return in_matching_classes(
         sittings_in_classes(student_eval, question, assessment, student, enrolment), classes)
 

@@ -204,7 +204,8 @@ def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
 
 
-def _assessed_detail(r: Results) -> DataFrame:
+def assessed_detail(r: Results) -> DataFrame:
+    """Student-level rows of every counted sitting."""
     s = r.src
     return scores.assessed_students(s.student_eval, s.question, s.assessment, s.student,
                                     s.enrolment, r.classes)
@@ -213,7 +214,7 @@ def _assessed_detail(r: Results) -> DataFrame:
 def approx_assessed_students_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct students assessed per district and programme."""
     r = Results(spark, root)
-    rows = (_assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
+    rows = (assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
             .join(r.src.dim.select("school_id", "district_id"), "school_id"))
     return rows.groupBy("pid", "district_id").agg(
         F.approx_count_distinct("stuid", 0.01).cast("long").alias("approx_students"))
@@ -228,7 +229,7 @@ def programme_participation_by_area(spark: SparkSession, root: str) -> DataFrame
                 .join(r.classes, "class_id")
                 .join(programmes, ["ayid", "area_type"])
                 .select("pid", "stuid", "school_id"))
-    assessed = (_assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
+    assessed = (assessed_detail(r).join(r.rounds.select("assessment_id", "pid"), "assessment_id")
                 .select("pid", "stuid", "school_id"))
     return ops.participation(enrolled, assessed, r.src.dim)
 

@@ -49,6 +49,12 @@ def orphan_row_report(spark: SparkSession, root: str) -> DataFrame:
         for child, col, parent, pk, root_value in RELATIONS])
 
 
+def mark_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Marks and grades that cannot be used as entered, with the kind of problem."""
+    s = Sources(spark, root)
+    return ops.mark_anomalies(s.student_eval, s.question)
+
+
 def cascade_delete_withdrawn_students(spark: SparkSession, root: str) -> DataFrame:
     """Delete students with status 0 and every enrolment and evaluation row that
     names them; store the three tables and report rows before and after.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from schoolstats.operators import exif
@@ -49,16 +50,21 @@ def duplicate_photo_groups(spark: SparkSession, root: str) -> DataFrame:
     return ops.duplicate_groups(ops.photo_uploads(distinct_visits(s.visit_submission)))
 
 
+def _photo_files(s: Sources) -> DataFrame:
+    """Each distinct content of the photo files, named by its hash."""
+    files = s.photo_file.where(F.col("content").isNotNull())
+    return ops.distinct_blobs(files.select(
+        F.concat(F.md5("content"), F.lit(".jpg")).alias("hash_file"), "content",
+        F.length("content").cast("long").alias("size")))
+
+
 def photo_exif_tags(spark: SparkSession, root: str) -> DataFrame:
-    """EXIF tags of every distinct uploaded photo content, with an error row for
-    contents that break the JPEG or TIFF layout."""
-    s = Sources(spark, root)
-    blobs = ops.distinct_blobs(ops.photo_uploads(distinct_visits(s.visit_submission), with_content=True))
-    return exif.exif_tags(blobs)
+    """EXIF tags of every distinct photo file, with an error row for contents that
+    break the JPEG or TIFF layout."""
+    return exif.exif_tags(_photo_files(Sources(spark, root)))
 
 
 def photo_thumbnails(spark: SparkSession, root: str) -> DataFrame:
-    """Embedded JPEG thumbnails cut out of the uploaded photos."""
-    s = Sources(spark, root)
-    blobs = ops.distinct_blobs(ops.photo_uploads(distinct_visits(s.visit_submission), with_content=True))
+    """Embedded JPEG thumbnails cut out of the photo files."""
+    blobs = _photo_files(Sources(spark, root))
     return exif.thumbnails(blobs, exif.exif_tags(blobs))

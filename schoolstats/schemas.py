@@ -65,6 +65,13 @@ VISIT_SUBMISSION = _schema(("submission_id", L, False), ("received_at", Timestam
 
 GEO_POINT = _schema(("ref_id", S, False), ("kind", S, False), ("coord", S, True))
 
+ELECTED_REP = _schema(("id", L, False), ("const_ward_name", S, True),
+                      ("current_elected_rep", S, True), ("current_elected_party", S, True))
+
+SCHOOL_CONSTITUENCY = _schema(("sid", L, False), ("mla_const_id", L, True), ("mp_const_id", L, True))
+
+PHOTO_FILE = _schema(("id", L, False), ("filename", S, True), ("content", BinaryType(), True))
+
 TABLES = {
     "boundary": BOUNDARY,
     "school": SCHOOL,
@@ -78,6 +85,9 @@ TABLES = {
     "survey_question": SURVEY_QUESTION,
     "visit_submission": VISIT_SUBMISSION,
     "geo_point": GEO_POINT,
+    "elected_rep": ELECTED_REP,
+    "school_constituency": SCHOOL_CONSTITUENCY,
+    "photo_file": PHOTO_FILE,
 }
 
 # Column defaults the database applies when an insert leaves a column out.

@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["boundary", "school", "address", "classroom", "student", "enrolment", "assessment",
-          "question", "student_eval", "survey_question", "visit_submission", "geo_point"]
+          "question", "student_eval", "survey_question", "visit_submission", "geo_point",
+          "elected_rep", "school_constituency"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

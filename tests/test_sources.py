@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from schoolstats.operators.hierarchy import school_representatives
+from schoolstats.operators.constituencies import school_representatives
 from schoolstats.sources.tables import load_table
 
 
@@ -28,8 +28,8 @@ def test_representatives_joined_under_two_roles(spark):
                                  "id long, const_ward_name string, current_elected_rep string, "
                                  "current_elected_party string")
     got = {r["school_id"]: r for r in school_representatives(links, reps).collect()}
-    assert got[1]["mla_member"] == "A. Rao (P1)" and got[1]["mp_member"] == "C. Iyer (P2)"
-    assert got[2]["mla_member"] == "B. Das (-)" and got[2]["mp_constituency"] is None
+    assert got[1]["mlaname"] == "A. rao (p1)" and got[1]["mpname"] == "C. iyer (p2)"
+    assert got[2]["mlaname"] == "B. das" and got[2]["mp"] == "Not available"
 
 
 def test_dump_geometry_values(spark):
