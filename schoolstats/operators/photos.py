@@ -26,6 +26,12 @@ def photo_uploads(visits: DataFrame, with_content: bool = False) -> DataFrame:
     return rows.select(*cols)
 
 
+def distinct_uploads(reports: DataFrame) -> DataFrame:
+    """One row per photo entry of ``reports``, which may hold copies of a report.
+    Photos are hashed where they are read, so their bytes never cross the network."""
+    return photo_uploads(reports).dropDuplicates(["submission_id", "photo_pos"])
+
+
 def distinct_blobs(uploads: DataFrame) -> DataFrame:
     """One row per distinct content, named by its hash. Copies are dropped before
     the shuffle as far as each task can, so popular photos cost little."""

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from schoolstats.operators import exif
 from schoolstats.operators import photos as ops
-from schoolstats.operators.visits import distinct_visits
 from schoolstats.plans.inputs import Sources
+from schoolstats.sources.tables import read_stored
 
 UPLOAD_COLUMNS = ["submission_id", "photo_pos", "school_id", "original_file", "hash_file", "size",
                   "verified"]
@@ -18,12 +17,8 @@ UPLOAD_COLUMNS = ["submission_id", "photo_pos", "school_id", "original_file", "h
 def store_new_blobs(spark: SparkSession, uploads: DataFrame, path: str) -> None:
     """Append the contents not yet in the blob store at ``path``: each distinct
     content is written once, however often it is uploaded or the job is rerun."""
-    blobs = ops.distinct_blobs(uploads)
-    try:
-        stored = spark.read.parquet(path).select("hash_file")
-        blobs = blobs.join(stored, "hash_file", "left_anti")
-    except AnalysisException:
-        pass
+    stored = read_stored(spark, path, "hash_file string")
+    blobs = ops.distinct_blobs(uploads).join(stored, "hash_file", "left_anti")
     blobs.write.mode("append").parquet(path)
 
 
@@ -31,23 +26,22 @@ def photo_blob_store(spark: SparkSession, root: str) -> DataFrame:
     """Name each upload by the hash of its content, store each content once, and
     keep one row per upload."""
     s = Sources(spark, root)
-    uploads = ops.photo_uploads(distinct_visits(s.visit_submission), with_content=True)
-    store_new_blobs(spark, uploads, f"{s.store}/photo_blobs")
-    uploads.select(*UPLOAD_COLUMNS).write.mode("overwrite").parquet(f"{s.store}/photo_uploads")
+    store_new_blobs(spark, ops.photo_uploads(s.visit_submission, with_content=True),
+                    f"{s.store}/photo_blobs")
+    ops.distinct_uploads(s.visit_submission).select(*UPLOAD_COLUMNS).write.mode("overwrite").parquet(f"{s.store}/photo_uploads")
     return spark.read.parquet(f"{s.store}/photo_uploads")
 
 
 def verified_photo_paths(spark: SparkSession, root: str, prefix: str = "photos/") -> DataFrame:
     """Sorted paths of each school's verified photos."""
     s = Sources(spark, root)
-    return ops.verified_paths(ops.photo_uploads(distinct_visits(s.visit_submission)), s.school,
-                              prefix)
+    return ops.verified_paths(ops.distinct_uploads(s.visit_submission), s.school, prefix)
 
 
 def duplicate_photo_groups(spark: SparkSession, root: str) -> DataFrame:
     """Photo contents uploaded more than once."""
     s = Sources(spark, root)
-    return ops.duplicate_groups(ops.photo_uploads(distinct_visits(s.visit_submission)))
+    return ops.duplicate_groups(ops.distinct_uploads(s.visit_submission))
 
 
 def _photo_files(s: Sources) -> DataFrame:

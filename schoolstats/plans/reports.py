@@ -51,9 +51,7 @@ def school_report(spark: SparkSession, root: str, prefix: str = "photos/") -> Da
                   .groupBy("school_id")
                   .agg(F.map_from_entries(F.collect_list(F.struct("qtext", "value")))
                        .alias("facilities")))
-    uploads = photo_ops.photo_uploads(visit_ops.distinct_visits(
-        s.visit_submission.select("submission_id", "schoolid", "photos")))
-    photos = photo_ops.verified_paths(uploads, s.school, prefix)
+    photos = photo_ops.verified_paths(photo_ops.distinct_uploads(s.visit_submission), s.school, prefix)
     points = (geo.school_points(s.geo_point, s.school, s.boundary).groupBy("school_id")
               .agg(F.min(F.struct("lon", "lat")).alias("_pt")))
     empty_langs = F.array().cast("array<struct<mt:string,num:bigint>>")
