@@ -17,9 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What a head holds is left out element by element, as its closing tag is optional.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b.*?"
-    r"(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?"
+    r"(?:</\1\s*>|$)|<title\b.*?(?:</title\s*>|(?=</head\s*>|<body\b)|$)|"
+    r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!=)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
@@ -29,8 +31,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Containers whose text is about the site, not the article.
 _OUTER = frozenset("nav footer aside form menu button dialog".split())
-_CLOSED_BY = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th",
-              "th": "td th", "option": "option"}
+_CLOSED_BY = {"body": "head", "p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th",
+              "td": "td th", "th": "td th", "option": "option"}
 _BOILERPLATE_NAME = re.compile(
     r"^(ads?|advert\w*|adverti[sz]ement|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|"
     r"notices?|alert|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|nav|navbar|"

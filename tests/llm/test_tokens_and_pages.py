@@ -106,6 +106,10 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1
 def test_main_text_leaves_out_everything_around_the_article(spark):
     assert main_text(PAGE) == "A & B First linked para. Second one"
     assert main_text("<p>Only\n a  paragraph.</p>") == "Only a paragraph."
+    for head in ("<title>T</title><meta charset=utf-8><style>p{}</style>", "<title>T", ""):
+        for end in ("</head><body>", "<body>"):
+            assert main_text(f"<html><head>{head}{end}<p>Only a paragraph.</p>") == "Only a paragraph."
+    assert main_text("<head><title>T</title><link rel=x><p>Only a paragraph.") == "Only a paragraph."
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "u", "", "x"),
                                    (4, "u", "<p>" + "word " * 50_000, "x"), (5, "u", "<div <<p>>< a", "x")],
                                   "page_id long, url string, html string, text string")
