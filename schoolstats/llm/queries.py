@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table.
 
 Every function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet``, ``pages.parquet`` and ``benchmark.parquet``.
+``labels.parquet``, ``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolstats.llm.clustering import cluster_vectors
 from schoolstats.llm.decontamination import find_items
 from schoolstats.llm.html_text import extract_main_text
 from schoolstats.llm.importance import apply_rules, log_ratios
@@ -111,3 +112,8 @@ def pack_all_documents(spark: SparkSession, root: str,
     """Token pieces of every document and their places in training sequences."""
     return pack_documents(_table(spark, root, "documents"),
                           tokenizer_file(BYTE_RANKS, tokenizer_dir))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding of 64 numbers, of 16 clusters after three rounds."""
+    return cluster_vectors(_table(spark, root, "embeddings"))
