@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolstats.llm.archives import page_of, read_archives, write_archives
 from schoolstats.llm.clustering import cluster_vectors
 from schoolstats.llm.decontamination import find_items
 from schoolstats.llm.html_text import extract_main_text
@@ -22,6 +23,7 @@ from schoolstats.llm.simhash import near_duplicates
 from schoolstats.llm.substring_dedup import repeated_passages
 from schoolstats.llm.token_counts import count_tokens, read_pieces
 from schoolstats.llm.toxicity import TOXIC_FROM, fit_toxicity, toxicity_score
+from schoolstats.session import dataset_store
 
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -114,6 +116,15 @@ def pack_all_documents(spark: SparkSession, root: str,
                           tokenizer_file(BYTE_RANKS, tokenizer_dir))
 
 
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every web page to an archive and list what the archives hold."""
+    folder = f"{dataset_store(spark, root)}/archives"
+    write_archives(_table(spark, root, "pages"), folder)
+    records = read_archives(spark, f"{folder}/records")
+    return records.select(page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest",
+                          F.col("type").alias("record_type"), page_of(F.col("refers_to")).alias("refers_to"))
+
+
 def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every embedding of 64 numbers, of 16 clusters after three rounds."""
     return cluster_vectors(_table(spark, root, "embeddings"))
