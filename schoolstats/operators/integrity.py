@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A child table, its column that names a parent's key, and the parent table.
+Reference = tuple[str, str, str]
+
 # Grades a graded question can have.
 GRADES = ("A", "B", "C", "D", "E")
 
@@ -85,37 +88,48 @@ def mark_anomalies(student_eval: DataFrame, question: DataFrame) -> DataFrame:
     return per_key.select("qid", "stuid", F.explode(found).alias("anomaly"))
 
 
-def cascade_delete(tables: Mapping[str, DataFrame], root: str, doomed: DataFrame,
-                   references: Mapping[str, str], key: str = "id") -> dict[str, DataFrame]:
-    """Tables with the doomed rows of ``root`` and every row referencing them
-    removed. ``doomed`` holds the root keys to delete; ``references`` maps a
-    referencing table to its column naming the root key. A semi join finds the
-    doomed keys, anti joins drop them."""
-    keys = doomed.select(F.col(key).alias("_doomed")).distinct()
-    out = {root: tables[root].join(keys, tables[root][key] == keys["_doomed"], "left_anti")}
-    for name, column in references.items():
-        t = tables[name]
-        out[name] = t.join(keys, t[column] == keys["_doomed"], "left_anti")
-    return out
-
-
-def deletion_counts(tables: Mapping[str, DataFrame], root: str, doomed: DataFrame,
-                    references: Mapping[str, str], key: str = "id") -> DataFrame:
-    """Rows before, deleted and after, per table, for ``cascade_delete``: one
-    left join against the distinct doomed keys and one count per table."""
-    keys = doomed.select(F.col(key).alias("_doomed")).distinct().withColumn("_hit", F.lit(1))
-    columns = {root: key, **references}
-    rows = []
-    for name, column in columns.items():
-        t = tables[name]
-        counted = (t.select(F.col(column).alias("_k")).join(keys, F.col("_k") == F.col("_doomed"), "left")
-                   .agg(F.count(F.lit(1)).alias("rows_before"), F.count("_hit").alias("rows_deleted")))
-        rows.append(counted.select(F.lit(name).alias("table_name"),
-                                   F.col("rows_before").cast("long"),
-                                   F.col("rows_deleted").cast("long"),
-                                   (F.col("rows_before") - F.col("rows_deleted")).cast("long")
-                                   .alias("rows_after")))
-    return union_all(rows)
+def doomed_keys(tables: Mapping[str, DataFrame], start: Mapping[str, DataFrame],
+                references: Sequence[Reference], key: str = "id") -> dict[str, DataFrame]:
+    """Keys of everything that goes when the ``start`` keys go, by parent table.
+
+    Walks the references downwards, level by level: each round looks only for rows that
+    name a key found in the round before, so every reference is followed once, and loops
+    in the data end. ``start`` frames have one column, ``key``. Tables that nothing
+    refers to need no keys; ``without_doomed`` finds their rows.
+    """
+    parents = {parent for _, _, parent in references}
+    doomed = {name: keys.select(key).distinct() for name, keys in start.items()}
+    fresh = dict(doomed)
+    while fresh:
+        found: dict[str, DataFrame] = {}
+        for child, column, parent in references:
+            if parent in fresh and child in parents and child in tables:
+                hit = tables[child].join(fresh[parent].withColumnRenamed(key, column), column, "left_semi")
+                found[child] = found[child].union(hit.select(key)) if child in found else hit.select(key)
+        fresh = {}
+        for name, keys in found.items():
+            new = keys.dropna().distinct()
+            if name in doomed:
+                new = new.join(doomed[name], key, "left_anti")
+            new = new.checkpoint()
+            if not new.isEmpty():
+                fresh[name] = new
+                doomed[name] = doomed[name].union(new) if name in doomed else new
+    return doomed
+
+
+def without_doomed(tables: Mapping[str, DataFrame], doomed: Mapping[str, DataFrame],
+                   references: Sequence[Reference], key: str = "id") -> dict[str, DataFrame]:
+    """The tables without doomed rows and without rows that refer to one. A row whose
+    reference is null, or names a row that never was, stays."""
+    kept = {}
+    for name, rows in tables.items():
+        columns = [(column, parent) for child, column, parent in references if child == name]
+        for column, parent in [(key, name), *columns]:
+            if parent in doomed:
+                rows = rows.join(doomed[parent].withColumnRenamed(key, column), column, "left_anti")
+        kept[name] = rows.select(tables[name].columns)
+    return kept
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -45,20 +45,19 @@ def area_pages(boundary: DataFrame, dim: DataFrame, facts: DataFrame, programmes
 def refresh_area_info(spark: SparkSession, root: str) -> DataFrame:
     """Load and check the schools, store the enrolment and score-band facts of the
     accepted ones, and publish every area's page from these facts, one JSON document
-    each. Both fact tables are replaced whole, so nothing of an older input stays."""
+    each. Years and assessments that left the source leave the facts."""
     s = Sources(spark, root)
     school = load_school_directory(spark, root).select(
         F.col("school_id").alias("id"), "name", F.col("cluster_id").alias("bid")).distinct()
     store = f"{s.store}/area_info"
-    write_partitions(enrolment_facts(s.enrolment, s.student, s.classroom, school),
-                     f"{store}/enrolment_facts", ["ayid"])
+    enrolled = write_partitions(enrolment_facts(s.enrolment, s.student, s.classroom, school),
+                                f"{store}/enrolment_facts", "ayid")
     results = scores.cohort_results(s.student_eval, s.question, s.assessment, s.student, s.enrolment,
                                     scores.class_dimension(s.classroom, school, s.boundary))
-    write_partitions(scores.band_facts(results), f"{store}/score_band_facts", ["assessment_id"])
+    bands = write_partitions(scores.band_facts(results), f"{store}/score_band_facts", "assessment_id")
 
     dim = flatten_hierarchy(s.boundary, school)
-    facts = spark.read.parquet(f"{store}/enrolment_facts").where(F.col("ayid") == CURRENT_YEAR)
-    programmes = ops.programmes_in_scope(
-        spark.read.parquet(f"{store}/score_band_facts"), dim, ops.programme_rounds(s.assessment),
-        ops.programme_info(s.assessment))
+    facts = enrolled.where(F.col("ayid") == CURRENT_YEAR)
+    programmes = ops.programmes_in_scope(bands, dim, ops.programme_rounds(s.assessment),
+                                         ops.programme_info(s.assessment))
     return store_and_export(area_pages(s.boundary, dim, facts, programmes), f"{store}/pages")

@@ -54,26 +54,19 @@ class Results:
         return self.leveled(facts).where(F.col("is_baseline"))
 
 
-def _read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored fact table; the partition column keeps its long type."""
-    return spark.read.parquet(path).withColumn("assessment_id", F.col("assessment_id").cast("long"))
-
-
 def build_assessed_student_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Store the cohort denominators partitioned by assessment. A rebuild replaces
-    the whole table."""
+    """Store the cohort denominators partitioned by assessment. A rebuild replaces the
+    assessments in the source; others leave the facts."""
     r = Results(spark, root)
-    path = f"{r.src.store}/assessed_student_facts"
-    write_partitions(r.assessed, path, ["assessment_id"])
-    return _read_facts(spark, path).select(*FACT_KEYS, "num")
+    return write_partitions(r.assessed, f"{r.src.store}/assessed_student_facts",
+                            "assessment_id").select(*FACT_KEYS, "num")
 
 
 def build_score_band_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Store the band numerators partitioned by assessment."""
+    """Store the band numerators partitioned by assessment, as the denominators are."""
     r = Results(spark, root)
-    path = f"{r.src.store}/score_band_facts"
-    write_partitions(r.bands, path, ["assessment_id"])
-    return _read_facts(spark, path).select(*FACT_KEYS, "band", "num")
+    return write_partitions(r.bands, f"{r.src.store}/score_band_facts",
+                            "assessment_id").select(*FACT_KEYS, "band", "num")
 
 
 def student_assessment_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -14,13 +14,10 @@ FACT_COLUMNS = ["ayid", "school_id", "school_name", "cluster_id", "sex", "mt", "
 
 def build_enrolment_facts(spark: SparkSession, root: str) -> DataFrame:
     """Pre-aggregate enrolment per year, school, sex and mother tongue and store it
-    partitioned by year. A rebuild replaces the whole table, so years that left
-    the source leave the facts too."""
+    partitioned by year. A rebuild replaces the years in the source; others leave the
+    facts."""
     src = Sources(spark, root)
-    path = f"{src.store}/enrolment_facts"
-    write_partitions(src.facts(None), path, ["ayid"])
-    return (spark.read.parquet(path).withColumn("ayid", F.col("ayid").cast("int"))
-            .select(*FACT_COLUMNS))
+    return write_partitions(src.facts(None), f"{src.store}/enrolment_facts", "ayid").select(*FACT_COLUMNS)
 
 
 def area_enrolment_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,15 @@ orphaned references and cascading deletes."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstats.operators import integrity as ops
 from schoolstats.plans.inputs import Sources
 from schoolstats.schemas import CHILD_SEXES, MAX_LENGTHS, PRIMARY_KEYS, SCHOOL_SEXES
+from schoolstats.session import checkpoint_dir
 from schoolstats.sources.sinks import write_table
 
 # Foreign keys: (child table, column, parent table, parent column, root value).
@@ -24,6 +27,10 @@ RELATIONS = [
     ("question", "assid", "assessment", "id", None),
 ]
 
+# The same keys for deletions, with the academic year that two tables name.
+REFERENCES = [(child, column, parent) for child, column, parent, *_ in RELATIONS] + [
+    ("enrolment", "ayid", "academic_year"), ("assessment", "ayid", "academic_year")]
+
 DOMAINS = {"school": {"sex": SCHOOL_SEXES}, "student": {"sex": CHILD_SEXES}}
 
 
@@ -55,16 +62,40 @@ def mark_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return ops.mark_anomalies(s.student_eval, s.question)
 
 
+def _cascade(spark: SparkSession, root: str, names: Sequence[str], start: Mapping[str, DataFrame],
+             folder: str) -> DataFrame:
+    """Store the named tables without the ``start`` keys and all that hangs on them, and
+    count each table's rows before and after."""
+    s = Sources(spark, root)
+    checkpoint_dir(spark)
+    tables = {name: s.table(name) for name in names}
+    doomed = ops.doomed_keys(tables, start, REFERENCES)
+    counts = []
+    for name, rows in ops.without_doomed(tables, doomed, REFERENCES).items():
+        path = f"{s.store}/{folder}/{name}"
+        write_table(rows, path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        counts += [df.agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(side).alias("side"), "rows")
+            for side, df in (("before", tables[name]), ("after", stored))]
+    before, after = (F.sum(F.when(F.col("side") == side, F.col("rows"))) for side in ("before", "after"))
+    return (ops.union_all(counts).groupBy("table_name")
+            .agg(before.alias("rows_before"), (before - after).alias("rows_deleted"), after.alias("rows_after")))
+
+
 def cascade_delete_withdrawn_students(spark: SparkSession, root: str) -> DataFrame:
     """Delete students with status 0 and every enrolment and evaluation row that
     names them; store the three tables and report rows before and after.
     Running it again on the stored tables deletes nothing more."""
-    s = Sources(spark, root)
-    tables = {"student": s.student, "enrolment": s.enrolment, "student_eval": s.student_eval}
-    doomed = s.student.where(F.col("status") == 0).select("id")
-    kept = ops.cascade_delete(tables, "student", doomed,
-                              {"enrolment": "stuid", "student_eval": "stuid"})
-    for name, df in kept.items():
-        write_table(df, f"{s.store}/after_cascade/{name}")
-    return ops.deletion_counts(tables, "student", doomed,
-                               {"enrolment": "stuid", "student_eval": "stuid"})
+    withdrawn = Sources(spark, root).student.where(F.col("status") == 0).select("id")
+    return _cascade(spark, root, ["student", "enrolment", "student_eval"], {"student": withdrawn},
+                    "after_cascade")
+
+
+def delete_academic_year(spark: SparkSession, root: str, ayid: int = 101) -> DataFrame:
+    """Delete an academic year with everything that hangs on it: its enrolment and
+    assessments, their questions, and the marks given for these. Store the four tables
+    and report rows before and after."""
+    year = spark.createDataFrame([(ayid,)], "id int")
+    return _cascade(spark, root, ["enrolment", "assessment", "question", "student_eval"],
+                    {"academic_year": year}, f"without_year_{ayid}")

@@ -57,11 +57,9 @@ def validate_visits(spark: SparkSession, root: str) -> DataFrame:
     r = Reports(spark, root)
     checked = ops.validate_visits(r.visits, r.entries()).select(
         "submission_id", F.size("reasons").__eq__(0).alias("accepted"), "reasons")
-    path = f"{r.src.store}/validated_reports"
-    write_partitions(r.visits.join(checked, "submission_id"), path, ["accepted"])
-    return (spark.read.parquet(path)
-            .select("submission_id", F.col("accepted").cast("boolean").alias("accepted"),
-                    "reasons"))
+    stored = write_partitions(r.visits.join(checked, "submission_id"),
+                              f"{r.src.store}/validated_reports", "accepted")
+    return stored.select("submission_id", "accepted", "reasons")
 
 
 def normalise_visits(spark: SparkSession, root: str) -> DataFrame:

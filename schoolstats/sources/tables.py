@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A table that a job stores, or an empty one if it has stored nothing yet."""
     try:
         return spark.read.schema(schema).parquet(path)

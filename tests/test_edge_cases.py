@@ -177,16 +177,20 @@ def test_second_cascade_deletes_nothing(spark):
 
     s = Sources(spark, data_dir("odd"))
     tables = {"student": s.student, "enrolment": s.enrolment, "student_eval": s.student_eval}
-    refs = {"enrolment": "stuid", "student_eval": "stuid"}
-    doomed = s.student.where(F.col("status") == 0).select("id")
-    kept = integrity.cascade_delete(tables, "student", doomed, refs)
-    again = integrity.deletion_counts(kept, "student",
-                                      kept["student"].where(F.col("status") == 0).select("id"), refs)
-    assert {r["table_name"]: r["rows_deleted"] for r in again.collect()} == \
-        {"student": 0, "enrolment": 0, "student_eval": 0}
-    first = {r["table_name"]: r["rows_deleted"] for r in
-             integrity.deletion_counts(tables, "student", doomed, refs).collect()}
-    assert first["student"] > 0 and first["enrolment"] > 0
+    refs = [("enrolment", "stuid", "student"), ("student_eval", "stuid", "student")]
+
+    def delete(from_tables):
+        withdrawn = from_tables["student"].where(F.col("status") == 0).select("id")
+        return integrity.without_doomed(
+            from_tables, integrity.doomed_keys(from_tables, {"student": withdrawn}, refs), refs)
+
+    def sizes(of_tables):
+        return {name: df.count() for name, df in of_tables.items()}
+
+    kept = delete(tables)
+    assert sizes(delete(kept)) == sizes(kept)
+    assert sizes(kept)["student"] < sizes(tables)["student"]
+    assert sizes(kept)["enrolment"] < sizes(tables)["enrolment"]
 
 
 def test_ancestor_walk_stops_at_roots_gaps_and_cycles(spark):
