@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A child table, its column that names a parent's key, and the parent table.
@@ -35,17 +35,22 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
                     F.col("num_rows").cast("long"), F.col("num_distinct_rows").cast("long")))
 
 
-def invalid_rows(df: DataFrame, table: str, domains: Mapping[str, Sequence[str]],
-                 lengths: Mapping[str, int]) -> DataFrame:
-    """One row per (row id, broken rule) for domain and length rules, applied to
-    non-NULL values as stored; lengths count characters. ``row_id`` is the
-    table's first column as text."""
+def broken_rules(domains: Mapping[str, Sequence[str]], lengths: Mapping[str, int]) -> Column:
+    """Names of the domain and length rules that a row breaks, applied to non-NULL
+    values as stored; lengths count characters."""
     checks = [(f"{c}_domain", F.col(c).isNotNull() & ~F.col(c).isin(*values))
               for c, values in domains.items()]
     checks += [(f"{c}_length", F.char_length(F.col(c)) > limit) for c, limit in lengths.items()]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
+                           .cast("array<string>"))
+
+
+def invalid_rows(df: DataFrame, table: str, domains: Mapping[str, Sequence[str]],
+                 lengths: Mapping[str, int]) -> DataFrame:
+    """One row per (row id, broken rule); see ``broken_rules``. ``row_id`` is the
+    table's first column as text."""
     first = df.columns[0]
-    return (df.select(F.col(first).cast("string").alias("row_id"), F.explode(reasons).alias("reason"))
+    return (df.select(F.col(first).cast("string").alias("row_id"), F.explode(broken_rules(domains, lengths)).alias("reason"))
             .select(F.lit(table).alias("table_name"), "row_id", "reason").distinct())
 
 

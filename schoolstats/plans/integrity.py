@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from schoolstats.operators import integrity as ops
 from schoolstats.plans.inputs import Sources
-from schoolstats.schemas import CHILD_SEXES, MAX_LENGTHS, PRIMARY_KEYS, SCHOOL_SEXES
+from schoolstats.schemas import DOMAINS, MAX_LENGTHS, PRIMARY_KEYS
 from schoolstats.session import checkpoint_dir
 from schoolstats.sources.sinks import write_table
 
@@ -31,8 +31,6 @@ RELATIONS = [
 REFERENCES = [(child, column, parent) for child, column, parent, *_ in RELATIONS] + [
     ("enrolment", "ayid", "academic_year"), ("assessment", "ayid", "academic_year")]
 
-DOMAINS = {"school": {"sex": SCHOOL_SEXES}, "student": {"sex": CHILD_SEXES}}
-
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Every primary-key value held by more than one row, per keyed table."""
