@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,36 @@ def within_radius(points: DataFrame, km: float = 2.0, key: str = "school_id") ->
         F.col("a").alias(key), F.col("b").alias(f"other_{key}"), "distance_km")
 
 
+def proximity_links(points: DataFrame, km: float = 2.0, key: str = "school_id") -> DataFrame:
+    """Links (src, dst) whose chains join the same points as links between all pairs at
+    most ``km`` apart.
+
+    Points fall into cubes so small that all points of one are near each other: each
+    links to the cube's smallest key. Two cubes get one link if any of their points are
+    near. A dense town so has about one link a point, where pairs grow with the square.
+    """
+    side = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) / math.sqrt(3) * 0.9999
+    cube = ["cx", "cy", "cz"]
+    where = [F.floor(v / side).alias(c) for v, c in zip(_unit_vector(F.col("lat"), F.col("lon")), cube)]
+    placed = points.select(F.col(key).alias("key"), "lat", "lon", *where)
+    cubes = placed.groupBy(*cube).agg(F.min("key").alias("hub")).checkpoint()
+    inside = placed.join(cubes, cube).select("key", "hub", "lat", "lon")
+    # Near points are at most two cubes apart in every direction.
+    around = range(-2, 3)
+    offsets = F.array(*[F.array(*map(F.lit, o)) for o in product(around, around, around) if o > (0, 0, 0)])
+    ahead = (cubes.withColumn("o", F.explode(offsets))
+             .select(F.col("hub").alias("src"), *[(F.col(c) + F.col("o")[i]).alias(c) for i, c in enumerate(cube)],
+                     *[F.col(c).alias(f"own_{c}") for c in cube]))
+    facing = ahead.join(cubes.withColumnRenamed("hub", "dst"), cube)
+    ours = placed.select(*[F.col(c).alias(f"own_{c}") for c in cube], F.col("lat").alias("a_lat"),
+                         F.col("lon").alias("a_lon"))
+    apart = distance_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon"))
+    between = (facing.join(ours, [f"own_{c}" for c in cube]).join(placed, cube)
+               .groupBy("src", "dst").agg(F.min(apart).alias("km")).where(F.col("km") <= km))
+    return (inside.where(F.col("key") != F.col("hub")).select(F.col("key").alias("src"), F.col("hub").alias("dst"))
+            .unionByName(between.select("src", "dst"))).distinct()
+
+
 def map_layers(areas: DataFrame, schools: DataFrame, villages: DataFrame) -> DataFrame:
     """District, block, cluster and school points and villages in one table, with
     the zoom range in which each layer shows. ``areas`` come from ``located_areas``."""

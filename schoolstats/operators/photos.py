@@ -2,40 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolstats.functions import digits_id
 
 
-def photo_uploads(visits: DataFrame, with_content: bool = False) -> DataFrame:
-    """One row per photo entry of each report: its place in the list, the report's
-    school id (when digits), the file name, ``md5(content) + '.jpg'``, size and
-    whether it is verified. Equal bytes give equal names whatever the file."""
+def photo_name(content: Column) -> Column:
+    """Equal bytes give equal names, whatever the file was called."""
+    return F.concat(F.md5(content), F.lit(".jpg"))
+
+
+def named_photos(visits: DataFrame) -> DataFrame:
+    """Reports whose photos have ``hash_file`` and ``size`` in place of their bytes.
+    Applied right after the scan, it keeps the bytes out of every shuffle."""
+    return visits.withColumn("photos", F.transform("photos", lambda p: F.struct(
+        p["filename"].alias("filename"), p["verified"].alias("verified"),
+        photo_name(p["content"]).alias("hash_file"),
+        F.length(p["content"]).cast("long").alias("size"))))
+
+
+def photo_contents(visits: DataFrame) -> DataFrame:
+    """Every photo's bytes by name: (hash_file, content, size)."""
+    content = F.col("_p.content")
+    return visits.select(F.explode("photos").alias("_p")).select(
+        photo_name(content).alias("hash_file"), content.alias("content"),
+        F.length(content).cast("long").alias("size"))
+
+
+def photo_uploads(visits: DataFrame) -> DataFrame:
+    """One row per photo entry of each report from ``named_photos``: its place in the
+    list, the report's school id (when digits), the file name, the name by content,
+    size and whether it is verified."""
     rows = visits.select("submission_id", digits_id(F.col("schoolid")).alias("school_id"),
                          F.posexplode("photos").alias("_pos", "_p"))
-    cols = [
+    return rows.select(
         "submission_id", (F.col("_pos") + 1).cast("int").alias("photo_pos"), "school_id",
-        F.col("_p.filename").alias("original_file"),
-        F.concat(F.md5(F.col("_p.content")), F.lit(".jpg")).alias("hash_file"),
-        F.length(F.col("_p.content")).cast("long").alias("size"),
-        F.coalesce(F.col("_p.verified") == "Y", F.lit(False)).alias("verified"),
-    ]
-    if with_content:
-        cols.append(F.col("_p.content").alias("content"))
-    return rows.select(*cols)
+        F.col("_p.filename").alias("original_file"), "_p.hash_file", "_p.size",
+        F.coalesce(F.col("_p.verified") == "Y", F.lit(False)).alias("verified"))
 
 
 def distinct_uploads(reports: DataFrame) -> DataFrame:
     """One row per photo entry of ``reports``, which may hold copies of a report.
     Photos are hashed where they are read, so their bytes never cross the network."""
-    return photo_uploads(reports).dropDuplicates(["submission_id", "photo_pos"])
+    return photo_uploads(named_photos(reports)).dropDuplicates(["submission_id", "photo_pos"])
 
 
-def distinct_blobs(uploads: DataFrame) -> DataFrame:
+def distinct_blobs(contents: DataFrame) -> DataFrame:
     """One row per distinct content, named by its hash. Copies are dropped before
     the shuffle as far as each task can, so popular photos cost little."""
-    return uploads.select("hash_file", "content", "size").dropDuplicates(["hash_file"])
+    return contents.select("hash_file", "content", "size").dropDuplicates(["hash_file"])
 
 
 def verified_paths(uploads: DataFrame, school: DataFrame, prefix: str = "photos/") -> DataFrame:

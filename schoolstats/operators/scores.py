@@ -42,11 +42,9 @@ def question_values(student_eval: DataFrame, question: DataFrame) -> DataFrame:
     the best usable ``earned`` and the question's ``possible`` (both NULL when
     no row of it is usable).
 
-    The aggregation runs partially in each task before the shuffle, so a
-    student or question holding a large share of the rows reaches the shuffle
-    as at most one row per (student, assessment, question) per task. The
-    largest question can hold a tenth of all rows, so question is never a
-    shuffle key on its own.
+    Rows are dealt by student, which is enough for every later step that counts or
+    joins by student, so evaluation rows cross the network once. A student has few
+    rows; the largest question can hold a tenth of all, so it is never a shuffle key.
     """
     q = question.select(F.col("id").alias("qid"), F.col("assid").alias("assessment_id"),
                         "qtype", "minmarks", "maxmarks")
@@ -64,7 +62,7 @@ def question_values(student_eval: DataFrame, question: DataFrame) -> DataFrame:
     rows = (student_eval.join(q, "qid")
             .select("stuid", "qid", "assessment_id", earned.alias("earned"),
                     possible.alias("possible")))
-    return rows.groupBy("stuid", "assessment_id", "qid").agg(
+    return rows.repartition("stuid").groupBy("stuid", "assessment_id", "qid").agg(
         F.max("earned").alias("earned"), F.max("possible").alias("possible"))
 
 
@@ -117,8 +115,7 @@ def sittings_in_classes(student_eval: DataFrame, question: DataFrame, assessment
 
     Sittings, enrolment and students meet on the student id alone, the year
     being a filter after the join. A repeated enrolment row counts once per
-    assessment and class. The shuffles are planned by Spark, so adaptive
-    execution can split a student holding many rows.
+    assessment and class.
     """
     sat = sittings(student_eval, question)
     tests = assessment.select(F.col("id").alias("assessment_id"), F.col("ayid").alias("_test_year"),

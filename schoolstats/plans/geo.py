@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from schoolstats.operators import geo, graph
 from schoolstats.plans.inputs import Sources
+from schoolstats.session import checkpoint_dir
 from schoolstats.sources.sinks import store_and_export
 
 
@@ -32,10 +33,10 @@ def school_proximity_groups(spark: SparkSession, root: str, km: float = 2.0) ->
     """Schools grouped by chains of neighbours within ``km``: each group is named
     by its smallest school id."""
     s = Sources(spark, root)
+    checkpoint_dir(spark)
     points = geo.school_points(s.geo_point, s.school, s.boundary)
-    links = geo.within_radius(points, km).select(F.col("school_id").alias("src"),
-                                                 F.col("other_school_id").alias("dst"))
-    labels = graph.connected_components(points.select(F.col("school_id").alias("node")), links)
+    labels = graph.connected_components(points.select(F.col("school_id").alias("node")),
+                                        geo.proximity_links(points, km))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("school_id"),
                                               F.col("label").alias("group_id"), "group_size")

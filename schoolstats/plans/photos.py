@@ -8,27 +8,19 @@ from pyspark.sql import functions as F
 from schoolstats.operators import exif
 from schoolstats.operators import photos as ops
 from schoolstats.plans.inputs import Sources
-from schoolstats.sources.tables import read_stored
+from schoolstats.sources.blobs import store_blobs
+from schoolstats.sources.sinks import write_table
 
 UPLOAD_COLUMNS = ["submission_id", "photo_pos", "school_id", "original_file", "hash_file", "size",
                   "verified"]
 
 
-def store_new_blobs(spark: SparkSession, uploads: DataFrame, path: str) -> None:
-    """Append the contents not yet in the blob store at ``path``: each distinct
-    content is written once, however often it is uploaded or the job is rerun."""
-    stored = read_stored(spark, path, "hash_file string")
-    blobs = ops.distinct_blobs(uploads).join(stored, "hash_file", "left_anti")
-    blobs.write.mode("append").parquet(path)
-
-
 def photo_blob_store(spark: SparkSession, root: str) -> DataFrame:
     """Name each upload by the hash of its content, store each content once, and
     keep one row per upload."""
     s = Sources(spark, root)
-    store_new_blobs(spark, ops.photo_uploads(s.visit_submission, with_content=True),
-                    f"{s.store}/photo_blobs")
-    ops.distinct_uploads(s.visit_submission).select(*UPLOAD_COLUMNS).write.mode("overwrite").parquet(f"{s.store}/photo_uploads")
+    store_blobs(ops.photo_contents(s.visit_submission), f"{s.store}/photo_blobs", batch_id=0)
+    write_table(ops.distinct_uploads(s.visit_submission).select(*UPLOAD_COLUMNS), f"{s.store}/photo_uploads")
     return spark.read.parquet(f"{s.store}/photo_uploads")
 
 

@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolstats.operators.photos import named_photos, photo_contents
 from schoolstats.plans.inputs import Sources
+from schoolstats.sources.blobs import store_blobs
 from schoolstats.sources.tables import read_stored
 from schoolstats.streaming import visits as streams
 
@@ -49,7 +51,8 @@ def ingest_visit_batch(spark: SparkSession, root: str, batch_id: int = 0) -> Dat
     nothing. Returns the stored visits."""
     s = Sources(spark, root)
     out = f"{s.store}/visit_batches"
-    streams.store_visit_batch(s.visit_submission, batch_id, s.school, s.survey_question, out)
+    store_blobs(photo_contents(s.visit_submission), f"{out}/blobs", batch_id)
+    streams.store_visit_batch(named_photos(s.visit_submission), batch_id, s.school, s.survey_question, out)
     return spark.read.parquet(f"{out}/visits").select(*VISIT_COLUMNS)
 
 
@@ -66,7 +69,7 @@ def daily_visit_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     out = f"{s.store}/daily_visit_counts"
     streams.run_daily_counts(spark, f"{root}/{VISIT_TABLE}", VISIT_FILES, out)
-    counts = streams.current_values(spark, out, ["visit_date", "form_type"], ["num_reports", "num_late"],
+    counts = streams.current_values(spark, out, streams.DAILY_KEYS,
                                     "visit_date date, form_type string, num_reports long, num_late long")
     return counts.select("visit_date", "form_type", F.col("num_reports").cast("long"),
                          F.col("num_late").cast("long"))

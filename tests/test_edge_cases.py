@@ -135,7 +135,7 @@ def test_broken_chains_and_childless_blocks(spark):
 def test_same_bytes_two_names_one_blob(spark):
     photo = [("a.jpg", bytearray(b"same"), "Y"), ("b.png", bytearray(b"same"), "N")]
     rows = [(1, dt.datetime(2024, 6, 1), "school", "7", None, None, None, None, None, None, photo, "N")]
-    uploads = photos.photo_uploads(spark.createDataFrame(rows, VISIT_SUBMISSION), with_content=True)
+    uploads = photos.photo_contents(spark.createDataFrame(rows, VISIT_SUBMISSION))
     assert uploads.count() == 2
     assert photos.distinct_blobs(uploads).count() == 1
 

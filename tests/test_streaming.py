@@ -2,11 +2,13 @@
 stop and restart between arrivals neither loses nor repeats a report."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from schoolstats.plans.streams import daily_visit_counts_stream
 from schoolstats.plans.visits import Reports
 from schoolstats.sources.tables import read_table
 from schoolstats.streaming import visits as streams
@@ -86,8 +88,51 @@ def test_daily_counts_restart_equals_batch(spark, arrivals):
     streams.run_daily_counts(spark, landing, "*.parquet", out, max_files=1)
     _land(spark, staged, [0, 1, 2], landing)
     streams.run_daily_counts(spark, landing, "*.parquet", out, max_files=2)
-    got = streams.current_values(spark, out, ["visit_date", "form_type"], ["num_reports", "num_late"])
-    from schoolstats.plans.streams import daily_visit_counts_stream
     want = daily_visit_counts_stream(spark, root)
+    got = streams.current_values(spark, out, streams.DAILY_KEYS, want.schema)
     assert sorted(spark_rows(got.select(*want.columns))[0], key=repr) == \
         sorted(spark_rows(want)[0], key=repr)
+
+
+def test_counts_are_read_from_a_snapshot_and_newer_batches(spark, tmp_path):
+    out, types = str(tmp_path), "key string, num long"
+    schema = spark.createDataFrame([], types).schema
+    expected = {}
+    for batch in range(9):
+        rows = [(f"k{batch % 4}", batch), ("k", 10 * batch)]
+        expected |= dict(rows)
+        streams._write_batch(spark.createDataFrame(rows, types), f"{out}/updates", batch)
+        streams.take_snapshot(spark, out, ["key"], schema, every=4)
+        now = streams.current_values(spark, out, ["key"], types)
+        assert dict(map(tuple, now.collect())) == expected
+    # Batches that a snapshot covers are not read any more.
+    streams._write_batch(spark.createDataFrame([("k", -1), ("other", -1)], types), f"{out}/updates", 7)
+    assert dict(map(tuple, streams.current_values(spark, out, ["key"], types).collect())) == expected
+
+
+def test_photo_bytes_cross_one_exchange(spark, tmp_path):
+    from schoolstats.operators.photos import named_photos, photo_contents
+    from schoolstats.sources.blobs import chosen_blobs, missing_blobs, store_blobs, stored_blobs
+
+    visits = read_table(spark, data_dir("sf0.01"), "visit_submission")
+    some, every = photo_contents(visits.where("submission_id % 5 = 0")), photo_contents(visits)
+    path = str(tmp_path)
+    store_blobs(some, path, 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = chosen_blobs(every, missing_blobs(every, path, 2))._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+        # Contents, names wanted and names stored.
+        assert len(exchanges) == 3
+        looked_up = missing_blobs(some.limit(1), path, 2)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*\(shelf", looked_up)
+        assert "ReadSchema: struct<hash_file:string>" in looked_up
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    store_blobs(every, path, 2)
+    store_blobs(every, path, 2)
+    store_blobs(every, path, 3)
+    stored = stored_blobs(spark, path)
+    assert sorted(r.hash_file for r in stored.select("hash_file").collect()) == sorted(
+        r.hash_file for r in every.select("hash_file").distinct().collect())
+    assert "content" not in named_photos(visits).schema["photos"].dataType.elementType.names
