@@ -10,7 +10,7 @@ _POINT = (r"^(?:SRID=\d+;)?POINT\s*\(\s*([-+]?\d+(?:\.\d+)?)\s+"
           r"([-+]?\d+(?:\.\d+)?)\s*\)\z")
 
 # Day-first date: day and month of one or two digits, year of two or four.
-_DAY_FIRST = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})$"
+_DAY_FIRST = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})\z"
 
 # Email shape accepted by the visit form.
 _EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,4}\z"

@@ -4,7 +4,8 @@ A small reader of the TIFF directory layout that EXIF uses, applied to each
 distinct photo content inside ``mapInPandas``: Spark partitions and shuffles
 the photos, the reader only walks one content's bytes. A JPEG carries the TIFF
 data in its APP1 ``Exif`` segment; a TIFF file is the TIFF data itself. Other
-files give no rows; a file that breaks the layout gives one error row.
+files give no rows; a file that breaks the layout gives one error row beside the tags
+that can still be read.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ TAG_SCHEMA = ("hash_file string, directory string, tag int, type int, count long
 
 
 class LayoutError(ValueError):
-    """A break of the layout, with the tags read before it."""
+    """A break of the layout, with the tags that could be read."""
 
     start: int | None = None
     rows: tuple | list = ()
@@ -82,63 +83,72 @@ def _values(order: str, ftype: int, count: int, raw: bytes):
 
 def read_tags(data: bytes) -> tuple[int | None, list[tuple]]:
     """(tiff offset, [(directory, tag, type, count, text, numbers)]) of one file.
-    The error raised for a broken file holds what was read before the fault."""
+    A broken tag or directory is stepped over; the error raised at the end names the
+    first fault and holds all that could be read."""
     span = tiff_span(data)
     if span is None:
         return None, []
     start, end = span
     rows: list[tuple] = []
-    try:
-        _walk_directories(data[start:end], rows)
-    except (LayoutError, struct.error) as exc:
-        fault = LayoutError(str(exc))
+    faults = list(_walk_directories(data[start:end], rows))
+    if faults:
+        more = f" ({len(faults) - 1} more faults)" if len(faults) > 1 else ""
+        fault = LayoutError(faults[0] + more)
         fault.start, fault.rows = start, rows
-        raise fault from exc
+        raise fault
     return start, rows
 
 
-def _walk_directories(tiff: bytes, rows: list[tuple]) -> None:
-    """Append the tags of every directory. No directory is read twice, and each
-    must fit the data, so the data's length bounds the work."""
+def _walk_directories(tiff: bytes, rows: list[tuple]) -> Iterator[str]:
+    """Append the tags of every directory and yield the faults met. No directory is read
+    twice, and only entries inside the data are read, so the data's length bounds the
+    work."""
     if len(tiff) < 8 or tiff[:2] not in (b"II", b"MM"):
-        raise LayoutError("bad TIFF header")
+        yield "bad TIFF header"
+        return
     order = "<" if tiff[:2] == b"II" else ">"
-    first = struct.unpack(f"{order}I", tiff[4:8])[0]
-    pending, seen = [("image", first)], set()
+    pending, seen = [("image", struct.unpack(f"{order}I", tiff[4:8])[0])], set()
     while pending:
         name, offset = pending.pop(0)
         if offset in seen:
-            raise LayoutError(f"{name} directory repeats an earlier one")
+            yield f"{name} directory repeats an earlier one"
+            continue
         seen.add(offset)
         if offset + 2 > len(tiff):
-            raise LayoutError(f"{name} directory outside the data")
-        n = struct.unpack(f"{order}H", tiff[offset:offset + 2])[0]
-        if offset + 2 + 12 * n > len(tiff):
-            raise LayoutError(f"{name} directory truncated")
-        for i in range(n):
-            entry = tiff[offset + 2 + 12 * i: offset + 14 + 12 * i]
-            tag, ftype, count = struct.unpack(f"{order}HHI", entry[:8])
-            size = TYPE_SIZES.get(ftype)
-            if size is None:
+            yield f"{name} directory outside the data"
+            continue
+        claimed = struct.unpack(f"{order}H", tiff[offset:offset + 2])[0]
+        end = offset + 2 + 12 * claimed
+        if end > len(tiff):
+            yield f"{name} directory truncated"
+        for at in range(offset + 2, min(end, len(tiff) - 11), 12):
+            try:
+                row = _read_entry(tiff, order, at)
+            except (LayoutError, struct.error) as exc:
+                yield str(exc)
                 continue
-            length = size * count
-            if length <= 4:
-                raw = entry[8:8 + length]
-            else:
-                at = struct.unpack(f"{order}I", entry[8:12])[0]
-                if at + length > len(tiff):
-                    raise LayoutError(f"tag {tag:#06x} value outside the data")
-                raw = tiff[at:at + length]
-            text, numbers = _values(order, ftype, count, raw)
-            rows.append((name, tag, ftype, count, text, numbers))
-            if tag in SUB_DIRECTORIES and numbers:
-                pending.append((SUB_DIRECTORIES[tag], int(numbers[0])))
-        if name == "image":
-            end = offset + 2 + 12 * n
-            if end + 4 <= len(tiff):
-                nxt = struct.unpack(f"{order}I", tiff[end:end + 4])[0]
-                if nxt:
-                    pending.append(("thumbnail", nxt))
+            if row is not None:
+                rows.append((name, *row))
+                tag, numbers = row[0], row[-1]
+                if tag in SUB_DIRECTORIES and numbers:
+                    pending.append((SUB_DIRECTORIES[tag], int(numbers[0])))
+        if name == "image" and end + 4 <= len(tiff):
+            following = struct.unpack(f"{order}I", tiff[end:end + 4])[0]
+            if following:
+                pending.append(("thumbnail", following))
+
+
+def _read_entry(tiff: bytes, order: str, at: int) -> tuple | None:
+    """(tag, type, count, text, numbers) of the 12 bytes at ``at``; None for unknown types."""
+    tag, ftype, count = struct.unpack(f"{order}HHI", tiff[at:at + 8])
+    size = TYPE_SIZES.get(ftype)
+    if size is None:
+        return None
+    length = size * count
+    value = at + 8 if length <= 4 else struct.unpack(f"{order}I", tiff[at + 8:at + 12])[0]
+    if value + length > len(tiff):
+        raise LayoutError(f"tag {tag:#06x} value outside the data")
+    return tag, ftype, count, *_values(order, ftype, count, tiff[value:value + length])
 
 
 def _tags_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstats.operators.graph import connected_components
@@ -50,10 +50,15 @@ def probable_duplicates(student: DataFrame) -> DataFrame:
     return grouped.join(sizes, "group_id").select("student_id", "group_id", "group_size", "name", "dob")
 
 
-def student_key(student_id: Column, secret: str) -> Column:
+def hidden_value(spark: SparkSession, value: str) -> Column:
+    """A text for use in expressions that never shows in plans, and so not in Spark's logs."""
+    return spark.createDataFrame(spark.sparkContext.parallelize([(value,)], 1), "value string").scalar()
+
+
+def student_key(student_id: Column, secret: Column) -> Column:
     """A stand-in for a student's id that only holders of ``secret`` can compute."""
-    inner = F.sha2(F.concat(F.lit(f"{secret}:"), student_id.cast("string")), 256)
-    return F.sha2(F.concat(F.lit(f"{secret}:"), inner), 256)
+    salt = F.concat(secret, F.lit(":"))
+    return F.sha2(F.concat(salt, F.sha2(F.concat(salt, student_id.cast("string")), 256)), 256)
 
 
 def anonymous_results(sittings: DataFrame, assessment: DataFrame, secret: str) -> DataFrame:
@@ -62,6 +67,6 @@ def anonymous_results(sittings: DataFrame, assessment: DataFrame, secret: str) -
     tests = assessment.select(F.col("id").alias("assessment_id"), "pid", "programme",
                               F.col("name").alias("round_name"))
     return sittings.join(tests, "assessment_id").select(
-        student_key(F.col("stuid"), secret).alias("student_key"), "assessment_id", "class_id",
+        student_key(F.col("stuid"), hidden_value(sittings.sparkSession, secret)).alias("student_key"), "assessment_id", "class_id",
         "school_id", "pid", "programme", "round_name", "cohort", "sex", "mt",
         F.col("score").cast("double").alias("score"), "band")

@@ -72,6 +72,8 @@ SCHOOL_CONSTITUENCY = _schema(("sid", L, False), ("mla_const_id", L, True), ("mp
 
 PHOTO_FILE = _schema(("id", L, False), ("filename", S, True), ("content", BinaryType(), True))
 
+REPORT_FILE = _schema(("id", L, False), ("path", S, False), ("size", L, True))
+
 TABLES = {
     "boundary": BOUNDARY,
     "school": SCHOOL,
@@ -88,6 +90,7 @@ TABLES = {
     "elected_rep": ELECTED_REP,
     "school_constituency": SCHOOL_CONSTITUENCY,
     "photo_file": PHOTO_FILE,
+    "report_file": REPORT_FILE,
 }
 
 # Column defaults the database applies when an insert leaves a column out.

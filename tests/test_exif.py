@@ -102,3 +102,16 @@ def test_thumbnail_cut_out_by_spark(spark):
     assert tags.where("hash_file = 'c.jpg'").count() == 0
     thumbs = exif.thumbnails(blobs, tags).collect()
     assert [(t["hash_file"], bytes(t["thumbnail"])) for t in thumbs] == [("a.jpg", THUMB)]
+
+
+@pytest.mark.parametrize("order", ["<", ">"])
+def test_a_broken_tag_leaves_the_rest_readable(spark, order):
+    tiff = bytearray(build_tiff(order, THUMB))
+    # The first tag's value now lies outside the data.
+    tiff[18:22] = struct.pack(f"{order}I", 1 << 30)
+    blobs = spark.createDataFrame([("a.jpg", bytearray(as_jpeg(bytes(tiff))))], "hash_file string, content binary")
+    tags = exif.exif_tags(blobs)
+    rows = tags.collect()
+    assert {r.directory for r in rows} == {"image", "exif", "gps", "thumbnail", None}
+    assert [r.error for r in rows if r.error] == ["tag 0x010f value outside the data"]
+    assert bytes(exif.thumbnails(blobs, tags).first().thumbnail) == THUMB

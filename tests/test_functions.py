@@ -75,3 +75,9 @@ def test_distance(spark):
     assert round(got[0], 2) == 111.19
     assert got[1] < 25
     assert got[2] is None
+
+
+def test_a_date_must_end_the_text(spark):
+    texts = spark.createDataFrame([("1/2/2020",), (" 1/2/2020 ",), ("1/2/2020\n",), ("1/2/2020\n ",)], "t string")
+    got = [r[0] for r in texts.select(parse_visit_date(F.col("t"))).collect()]
+    assert [d is not None for d in got] == [True, True, False, False]

@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from schoolstats.operators.students import probable_duplicates, student_key
+from schoolstats.operators.students import (anonymous_results, hidden_value, probable_duplicates,
+                                            student_key)
 from schoolstats.plans import area_info, assessment, constituencies, reference_sql, students
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -50,7 +51,7 @@ def test_published_results_name_nobody_and_add_up(spark):
     facts = assessment.build_assessed_student_facts(spark, root)
     assert counted.exceptAll(facts).isEmpty() and facts.exceptAll(counted).isEmpty()
     ids = spark.range(100)
-    one, other = (ids.select(student_key(F.col("id"), s).alias("k")).distinct() for s in ("a", "b"))
+    one, other = (ids.select(student_key(F.col("id"), hidden_value(spark, s)).alias("k")).distinct() for s in ("a", "b"))
     assert one.count() == 100 and one.join(other, "k").isEmpty()
 
 
@@ -89,3 +90,13 @@ def test_constituency_reports(spark):
         JOIN elected_rep r ON r.id = m.constituency_id
         LEFT JOIN maps USING (kind, constituency_id)
         GROUP BY m.kind, m.constituency_id""")
+
+
+def test_the_secret_stays_out_of_plans(spark):
+    sittings = spark.createDataFrame([(1, 2, 3, 4, "1", "male", None, 50.0, "C")],
+                                     "stuid long, assessment_id long, class_id long, school_id long, "
+                                     "cohort string, sex string, mt string, score double, band string")
+    tests = spark.createDataFrame([(2, 5, "p", "r")], "id long, pid long, programme string, name string")
+    results = anonymous_results(sittings, tests, "made-up secret")
+    assert len(results.first().student_key) == 64
+    assert "made-up secret" not in results._jdf.queryExecution().toString()
