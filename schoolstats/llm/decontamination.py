@@ -3,7 +3,8 @@
 Items are partitioned by size. For each size class, documents are read through
 overlapping windows little longer than the class's items, so that an item inside a
 window makes up a known share of it and shares MinHash values with it. Windows that
-share a value with an item are checked by exact containment of its shingles.
+share a value with an item are checked by exact containment of its shingles. Items of a
+few words make up too little of any window and are looked up word for word.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolstats.llm.words import distinct, hash_memo, scramble, shingle_hashes
+from schoolstats.llm.words import SHINGLE_WORDS, distinct, hash_memo, run_hashes, scramble, word_hashes
 from schoolstats.session import checkpoint_dir
 
 # A window holds an item of its class with a Jaccard similarity of at least
@@ -23,7 +24,14 @@ from schoolstats.session import checkpoint_dir
 HASHES = 48
 ENOUGH_HASHES = 2
 LEAST_CONTAINMENT = 0.8
-_SKETCH_BITS = 23
+# Items of up to this many words are looked up as they stand.
+_FEW_WORDS = 8
+# The sketch of all items' values has this many bits a value, and a value sets a bit for
+# each shift. So few windows without an item pass, however many items there are. Beyond
+# 32 MB the sketch stops growing; more windows then pass, and none is lost.
+_BITS_A_VALUE = 64
+_SHIFTS = (0, 13, 26)
+_MOST_BITS = 28
 # Shingle hashes are well mixed, so an odd factor gives one more order of them.
 _FACTORS = scramble(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 15
@@ -39,21 +47,64 @@ def _of_class(lows: np.ndarray, size_class: int) -> np.ndarray:
     return lows + np.uint64(size_class) * _FACTORS[:1]
 
 
+def _of_length(runs: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of whole runs, made different for every length and from other values."""
+    return scramble(runs + np.uint64(words))
+
+
 def _items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     memo = hash_memo()
     for batch in batches:
         rows = []
         for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
-            shingles = distinct(shingle_hashes(text, memo))
-            if len(shingles):
+            words = word_hashes(text, memo)
+            if 0 < len(words) <= _FEW_WORDS:
+                whole = _of_length(run_hashes(words, len(words)), len(words)).view(np.int64)
+                rows.append((item_id, -len(words), whole, whole))
+            shingles = distinct(run_hashes(words, SHINGLE_WORDS))
+            if len(words) > SHINGLE_WORDS:
                 c = _size_class(len(shingles))
                 lows = np.array([(shingles * factor).min() for factor in _FACTORS])
                 rows.append((item_id, c, shingles.view(np.int64), _of_class(lows, c).view(np.int64)))
         yield pd.DataFrame(rows, columns=["item_id", "size_class", "shingles", "lows"])
 
 
-def _windows(classes: list[int], sketch: np.ndarray):
-    """Windows that share a value with the sketch of all items' values."""
+def _sketch(values: DataFrame) -> np.ndarray:
+    """Bits set for all ``values`` (one column), put together by Spark in small pieces."""
+    (name,) = values.columns
+    bits = min(max(int(values.count() * _BITS_A_VALUE).bit_length(), 16), _MOST_BITS)
+    cells = values.select(F.explode(F.array(*[
+        F.shiftrightunsigned(name, shift).bitwiseAND((1 << bits) - 1) + 1 for shift in _SHIFTS])).alias("cell"))
+    pieces = cells.groupBy(F.bitmap_bucket_number("cell").alias("place")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect()
+    sketch = np.zeros(1 << bits >> 3, dtype=np.uint8)
+    for piece in pieces:
+        start = (piece.place - 1) * len(piece.bits)
+        sketch[start:start + len(piece.bits)] = np.frombuffer(piece.bits, dtype=np.uint8)
+    return sketch
+
+
+def _maybe_held(values: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Places of the values that the sketch may hold."""
+    left = np.arange(len(values))
+    for shift in _SHIFTS:
+        cells = (values[left] >> np.uint64(shift)) & np.uint64(8 * len(sketch) - 1)
+        left = left[(sketch[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+    return left
+
+
+def _windows(classes: list[int], lengths: list[int], sketch: np.ndarray):
+    """Windows that share values with the sketch of all items' values, and runs of the
+    given lengths that it may hold."""
+
+    def short_runs(doc_id: int, words: np.ndarray) -> Iterator[tuple]:
+        for length in lengths:
+            if length <= len(words):
+                runs = _of_length(run_hashes(words, length), length)
+                places = _maybe_held(runs, sketch)
+                found, first = np.unique(runs[places], return_index=True)
+                for value, at in zip(found.view(np.int64), places[first].tolist(), strict=True):
+                    yield doc_id, at, [value], [value]
 
     def search(texts: list[tuple[int, np.ndarray]], c: int) -> Iterator[tuple]:
         """Windows of several texts at once, three blocks of half the class's
@@ -71,7 +122,7 @@ def _windows(classes: list[int], sketch: np.ndarray):
                 same = owner[ahead:] == owner[:-ahead]
                 low[:-ahead][same] = np.minimum(low[:-ahead], block[ahead:])[same]
             low = _of_class(low, c)
-            for w in np.flatnonzero(sketch[low & np.uint64(len(sketch) - 1)]).tolist():
+            for w in _maybe_held(low, sketch).tolist():
                 hits.setdefault(w, []).append(low[w])
         for w, values in hits.items():
             if len(values) < ENOUGH_HASHES:
@@ -86,7 +137,10 @@ def _windows(classes: list[int], sketch: np.ndarray):
         for batch in batches:
             rows, waiting, size = [], [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                shingles = shingle_hashes(text, memo)
+                words = word_hashes(text, memo)
+                shingles = run_hashes(words, SHINGLE_WORDS)
+                if lengths:
+                    rows += short_runs(doc_id, words)
                 if len(shingles):
                     waiting.append((doc_id, shingles))
                     size += len(shingles)
@@ -106,23 +160,18 @@ def find_items(docs: DataFrame, items: DataFrame,
     the share ``least`` of five-word shingles in one passage.
 
     Rows: doc_id, item_id, containment, start_word (where the passage's window
-    begins), one per document and item. An item of under five words is one
-    shingle and matches only a document that is equal to it; empty and null
-    texts match nothing.
+    begins), one per document and item. An item of up to eight words is also found
+    wherever its words stand together; empty and null texts match nothing.
     """
     checkpoint_dir(docs.sparkSession)
     key = items.schema["item_id"].dataType.simpleString()
     signed = items.select("item_id", "text").mapInPandas(
         _items, f"item_id {key}, size_class int, shingles array<long>, lows array<long>").checkpoint()
-    classes = sorted(r[0] for r in signed.select("size_class").distinct().collect())
-    # The sketch has a fixed size however many items there are.
-    cells = signed.select(F.explode("lows").alias("low")).select(
-        F.col("low").bitwiseAND((1 << _SKETCH_BITS) - 1).alias("cell")).distinct().toArrow()
-    sketch = np.zeros(1 << _SKETCH_BITS, dtype=bool)
-    sketch[cells["cell"].to_numpy()] = True
+    kinds = sorted(r[0] for r in signed.select("size_class").distinct().collect())
+    sketch = _sketch(signed.select(F.explode("lows").alias("low")))
     key = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.select("doc_id", "text").mapInPandas(
-        _windows(classes, sketch),
+        _windows([c for c in kinds if c > 0], [-c for c in kinds if c < 0], sketch),
         f"doc_id {key}, start_word long, passage array<long>, values array<long>")
     shared = (windows.withColumn("low", F.explode("values")).drop("values")
               .join(signed.select("item_id", "shingles", F.explode("lows").alias("low")), "low"))

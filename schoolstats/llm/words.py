@@ -54,14 +54,19 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, given their hashes; fewer words are one run,
+    none give none."""
+    if not len(words):
+        return words
+    count = max(len(words) - size + 1, 1)
+    out = np.zeros(count, dtype=np.uint64)
+    for k in range(min(size, len(words))):
+        out = out * _BASE + words[k:k + count]
+    return scramble(out)
+
+
 def shingle_hashes(text: str | None, memo: Memo, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Hash of every run of ``size`` words; a shorter text is one shingle, a
     text without words has none."""
-    hashes = word_hashes(text, memo)
-    if not len(hashes):
-        return hashes
-    count = max(len(hashes) - size + 1, 1)
-    out = np.zeros(count, dtype=np.uint64)
-    for k in range(min(size, len(hashes))):
-        out = out * _BASE + hashes[k:k + count]
-    return scramble(out)
+    return run_hashes(word_hashes(text, memo), size)

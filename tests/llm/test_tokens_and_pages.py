@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 from math import ceil
@@ -9,7 +10,7 @@ from math import ceil
 import pytest
 from tokenizers import Tokenizer
 
-from schoolstats.llm.html_text import extract_main_text, main_text, minimum_cut
+from schoolstats.llm.html_text import block_costs, extract_main_text, main_text, minimum_cut, page_blocks
 from schoolstats.llm.packing import pack_documents
 from schoolstats.llm.sharding import shuffle_into_shards, write_shards
 from schoolstats.llm.token_counts import WORD_START, PieceCounter, count_tokens
@@ -119,6 +120,35 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div style="overflow:hidden">{}</div>', '<article style="overflow: hidden">{}</article>',
+    '<div class="layout no-sidebar">{}</div>', '<div id="page" class="has-sidebar"><main>{}</main></div>',
+    '<div class="post tag-news comments-open">{}</div>', '<div role="main" class="search-legal-news">{}</div>',
+    '<form id="aspnetForm"><nav><a href=x>Home</a></nav>{}<footer>us</footer></form>'])
+def test_wrappers_of_an_article_do_not_hide_it(wrapper):
+    article = "<h1>News of the day</h1>" + "<p>A paragraph of the article that says things at some length.</p>" * 5
+    assert main_text(f"<body>{wrapper.format(article)}</body>") == main_text(article) != ""
+    for hidden in ('<p hidden>No</p>', '<p style="color:red; display: none">No</p>', '<p aria-hidden="true">No</p>'):
+        assert main_text(f"<body>{wrapper.format(article + hidden)}</body>") == main_text(article)
+
+
+def test_neighbours_outvote_a_doubtful_name():
+    long, short = f"<p>{'The article goes on. ' * 8}</p>", '<p class="notice">Read on here.</p>'
+    kept = page_blocks(f"<article>{long}{short}{long}</article>")[1]
+    content, boilerplate = block_costs(kept, True)
+    assert kept.text == "Read on here." and content < boilerplate
+    assert "Read on here." in main_text(f"<article>{long}{short}{long}</article>")
+    assert "Read on here." not in main_text(f"<article>{long}</article>{short}")
+
+
+def test_long_and_broken_pages_take_little_time():
+    paragraphs = "".join(f"<p>Some paragraph {i}.</p><div class=tags>x {i}</div>" for i in range(8000))
+    started = time.perf_counter()
+    for page in (paragraphs, "<a " * 100_000, "<div>" * 50_000 + "</p>" * 50_000, '<p class="' * 40_000):
+        main_text(page)
+    assert time.perf_counter() - started < 20
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(11)
     for _ in range(60):
