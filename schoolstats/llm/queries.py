@@ -18,7 +18,7 @@ from schoolstats.llm.html_text import extract_main_text
 from schoolstats.llm.importance import apply_rules, log_ratios
 from schoolstats.llm.packing import pack_documents
 from schoolstats.llm.quality import KEEP_FROM, fit_quality, quality_score
-from schoolstats.llm.sharding import shuffle_into_shards
+from schoolstats.llm.sharding import shuffle_into_shards, write_shards
 from schoolstats.llm.simhash import near_duplicates
 from schoolstats.llm.substring_dedup import repeated_passages
 from schoolstats.llm.token_counts import count_tokens, read_pieces
@@ -65,10 +65,11 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document in 24 shuffled shards, with a checksum of its text.
-    A document's id and the number of shards alone decide its shard."""
-    placed = shuffle_into_shards(_table(spark, root, "documents"), SHARDS)
-    return placed.select(
+    """Place of every document in the 24 shuffled shards written, with a checksum of its
+    text. A document's id and the number of shards alone decide its shard."""
+    written = write_shards(shuffle_into_shards(_table(spark, root, "documents"), SHARDS),
+                           f"{dataset_store(spark, root)}/shards")
+    return written.select(
         "doc_id", "size",
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", "grown_shard")

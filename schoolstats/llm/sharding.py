@@ -13,8 +13,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schoolstats.sources.tables import read_stored
+
 # Texts of this many bytes are shuffled in memory at once.
 BUCKET_BYTES = 16 << 20
+BUCKETS_A_TASK = 4
 ROW_OVERHEAD = 8
 
 
@@ -40,8 +43,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42,
 
     Rows: (doc_id, text, size, shard, slot, grown_shard). ``slot`` counts from 0
     without gaps in each shard; ``grown_shard`` is the shard with one more
-    shard. The seed decides the shards; the order inside them is new on every
-    run, so write the result before using it twice. Null texts are kept as null;
+    shard. The seed decides shards and order, so a task that has to be repeated gives
+    the same slots again. Null texts are kept as null;
     rows that repeat a doc_id share its shard and have slots of their own; other
     columns are left out; no documents give no rows.
     """
@@ -51,13 +54,17 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42,
     scattered = (sized
                  .withColumn("shard", shard_of(F.col("doc_id"), shards, seed))
                  .withColumn("grown_shard", shard_of(F.col("doc_id"), shards + 1, seed))
-                 .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"),
+                 .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"),
                                               F.lit(buckets))))
     starts = (scattered.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
               .select("shard", "bucket", (F.sum("rows").over(
                   Window.partitionBy("shard").orderBy("bucket")) - F.col("rows")).alias("start")))
     row = F.struct("doc_id", "text", "size", "grown_shard")
-    mixed = (scattered.repartition("shard", "bucket").groupBy("shard", "bucket")
+    # ``shuffle`` draws from one generator per task, so tasks must always get the same
+    # buckets in the same order.
+    tasks = max(ceil(total / bucket_bytes / BUCKETS_A_TASK), shards)
+    mixed = (scattered.repartition(tasks, "shard", "bucket").sortWithinPartitions("shard", "bucket")
+             .groupBy("shard", "bucket")
              .agg(F.sort_array(F.collect_list(row)).alias("rows"))
              .select("shard", "bucket",
                      F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "row")))
@@ -67,7 +74,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42,
                     F.col("row.grown_shard").cast("int").alias("grown_shard")))
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write each shard to a folder of its own, in slot order."""
-    (shuffled.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.mode("errorifexists").partitionBy("shard").parquet(path))
+def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write each shard to a folder of its own and return what was written. Buckets are
+    written where they were shuffled; a file's rows come in slot order."""
+    (shuffled.sortWithinPartitions("shard", "slot").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("shard").parquet(path))
+    return read_stored(shuffled.sparkSession, path, shuffled.schema)

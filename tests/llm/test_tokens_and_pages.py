@@ -42,8 +42,9 @@ def test_shards_hold_every_row_once_in_gapless_slots(docs, tmp_path):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     grown = {r.doc_id: r.shard for r in shuffle_into_shards(docs, 7).collect()}
     assert all(grown[r.doc_id] == r.grown_shard for r in rows)
-    write_shards(placed, str(tmp_path / "shards"))
-    assert docs.sparkSession.read.parquet(str(tmp_path / "shards")).count() == len(rows)
+    assert sorted(map(str, placed.collect())) == sorted(map(str, rows))
+    written = write_shards(placed, str(tmp_path / "shards"))
+    assert sorted(map(str, written.select(placed.columns).collect())) == sorted(map(str, rows))
     assert shuffle_into_shards(docs.limit(0), 6).count() == 0
 
 
