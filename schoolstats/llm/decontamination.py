@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolstats.llm.words import SHINGLE_WORDS, distinct, hash_memo, run_hashes, scramble, word_hashes
+from schoolstats.llm.sketch import maybe_held, sketch_of
+from schoolstats.llm.words import SHINGLE_WORDS, distinct, run_hashes, scramble, word_hashes
 from schoolstats.session import checkpoint_dir
 
 # A window holds an item of its class with a Jaccard similarity of at least
@@ -26,12 +27,6 @@ ENOUGH_HASHES = 2
 LEAST_CONTAINMENT = 0.8
 # Items of up to this many words are looked up as they stand.
 _FEW_WORDS = 8
-# The sketch of all items' values has this many bits a value, and a value sets a bit for
-# each shift. So few windows without an item pass, however many items there are. Beyond
-# 32 MB the sketch stops growing; more windows then pass, and none is lost.
-_BITS_A_VALUE = 64
-_SHIFTS = (0, 13, 26)
-_MOST_BITS = 28
 # Shingle hashes are well mixed, so an odd factor gives one more order of them.
 _FACTORS = scramble(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 15
@@ -53,11 +48,9 @@ def _of_length(runs: np.ndarray, words: int) -> np.ndarray:
 
 
 def _items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    memo = hash_memo()
     for batch in batches:
         rows = []
-        for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
-            words = word_hashes(text, memo)
+        for item_id, words in zip(batch["item_id"], word_hashes(batch["text"]), strict=True):
             if 0 < len(words) <= _FEW_WORDS:
                 whole = _of_length(run_hashes(words, len(words)), len(words)).view(np.int64)
                 rows.append((item_id, -len(words), whole, whole))
@@ -69,30 +62,6 @@ def _items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["item_id", "size_class", "shingles", "lows"])
 
 
-def _sketch(values: DataFrame) -> np.ndarray:
-    """Bits set for all ``values`` (one column), put together by Spark in small pieces."""
-    (name,) = values.columns
-    bits = min(max(int(values.count() * _BITS_A_VALUE).bit_length(), 16), _MOST_BITS)
-    cells = values.select(F.explode(F.array(*[
-        F.shiftrightunsigned(name, shift).bitwiseAND((1 << bits) - 1) + 1 for shift in _SHIFTS])).alias("cell"))
-    pieces = cells.groupBy(F.bitmap_bucket_number("cell").alias("place")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect()
-    sketch = np.zeros(1 << bits >> 3, dtype=np.uint8)
-    for piece in pieces:
-        start = (piece.place - 1) * len(piece.bits)
-        sketch[start:start + len(piece.bits)] = np.frombuffer(piece.bits, dtype=np.uint8)
-    return sketch
-
-
-def _maybe_held(values: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """Places of the values that the sketch may hold."""
-    left = np.arange(len(values))
-    for shift in _SHIFTS:
-        cells = (values[left] >> np.uint64(shift)) & np.uint64(8 * len(sketch) - 1)
-        left = left[(sketch[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-    return left
-
-
 def _windows(classes: list[int], lengths: list[int], sketch: np.ndarray):
     """Windows that share values with the sketch of all items' values, and runs of the
     given lengths that it may hold."""
@@ -101,7 +70,7 @@ def _windows(classes: list[int], lengths: list[int], sketch: np.ndarray):
         for length in lengths:
             if length <= len(words):
                 runs = _of_length(run_hashes(words, length), length)
-                places = _maybe_held(runs, sketch)
+                places = maybe_held(runs, sketch)
                 found, first = np.unique(runs[places], return_index=True)
                 for value, at in zip(found.view(np.int64), places[first].tolist(), strict=True):
                     yield doc_id, at, [value], [value]
@@ -122,7 +91,7 @@ def _windows(classes: list[int], lengths: list[int], sketch: np.ndarray):
                 same = owner[ahead:] == owner[:-ahead]
                 low[:-ahead][same] = np.minimum(low[:-ahead], block[ahead:])[same]
             low = _of_class(low, c)
-            for w in _maybe_held(low, sketch).tolist():
+            for w in maybe_held(low, sketch).tolist():
                 hits.setdefault(w, []).append(low[w])
         for w, values in hits.items():
             if len(values) < ENOUGH_HASHES:
@@ -133,11 +102,9 @@ def _windows(classes: list[int], lengths: list[int], sketch: np.ndarray):
                    np.array(values).view(np.int64))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = hash_memo()
         for batch in batches:
             rows, waiting, size = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = word_hashes(text, memo)
+            for doc_id, words in zip(batch["doc_id"], word_hashes(batch["text"]), strict=True):
                 shingles = run_hashes(words, SHINGLE_WORDS)
                 if lengths:
                     rows += short_runs(doc_id, words)
@@ -168,7 +135,7 @@ def find_items(docs: DataFrame, items: DataFrame,
     signed = items.select("item_id", "text").mapInPandas(
         _items, f"item_id {key}, size_class int, shingles array<long>, lows array<long>").checkpoint()
     kinds = sorted(r[0] for r in signed.select("size_class").distinct().collect())
-    sketch = _sketch(signed.select(F.explode("lows").alias("low")))
+    sketch = sketch_of(signed.select(F.explode("lows").alias("low")))
     key = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.select("doc_id", "text").mapInPandas(
         _windows([c for c in kinds if c > 0], [-c for c in kinds if c < 0], sketch),
