@@ -31,3 +31,13 @@ def test_a_dense_town_has_few_links(spark):
     assert groups(points, links) == groups(points, pairs)
     dense = links.where("src <= 300 and dst <= 300").count()
     assert dense < 2 * 300 < pairs.where("src <= 300").count() / 20
+
+
+def test_long_chains_keep_plans_small(spark):
+    nodes = [n * 7919 % 1009 for n in range(1, 41)]
+    chain = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    known = spark.createDataFrame([(n,) for n in [*nodes, 2000]], "node long")
+    labels = connected_components(known, chain)
+    assert {tuple(r) for r in labels.collect()} == {(n, min(nodes)) for n in nodes} | {(2000, 2000)}
+    # Planning costs as much as the estimated size has digits.
+    assert len(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 12
