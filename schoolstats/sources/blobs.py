@@ -7,6 +7,9 @@ not contents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,29 @@ def missing_blobs(names: DataFrame, path: str, batch_id: int) -> DataFrame:
     return wanted.join(stored.select("shelf", "hash_file"), ["shelf", "hash_file"], "left_anti")
 
 
+def _first_copies(contents: DataFrame) -> DataFrame:
+    """Contents without copies of one that the same task has had already."""
+    @F.pandas_udf("boolean")
+    def new(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = set()
+        for names in batches:
+            yield ~(names.duplicated() | names.isin(seen))
+            seen.update(names)
+
+    return contents.where(new.asNondeterministic()("hash_file"))
+
+
 def chosen_blobs(contents: DataFrame, missing: DataFrame) -> DataFrame:
-    """The missing contents, each once. Copies are dropped as far as each task can
-    before the one exchange that the bytes cross."""
-    return (contents.withColumn("shelf", _shelf()).dropDuplicates(["shelf", "hash_file"])
-            .join(missing, ["shelf", "hash_file"], "left_semi"))
+    """The missing contents, each once. They meet the missing names in the one exchange
+    that the bytes cross. It deals by folder, so each folder gets one file and not one
+    from every task."""
+    wanted = missing.select("hash_file", F.lit(None).cast("binary").alias("content"),
+                            F.lit(None).cast("long").alias("size"), "shelf")
+    return (_first_copies(contents).select("hash_file", "content", "size", _shelf().alias("shelf"))
+            .unionByName(wanted).repartition("shelf").groupBy("shelf", "hash_file")
+            .agg(F.first("content", ignorenulls=True).alias("content"),
+                 F.first("size", ignorenulls=True).alias("size"), F.bool_or(F.col("content").isNull()).alias("missing"))
+            .where(F.col("missing") & F.col("content").isNotNull()).drop("missing"))
 
 
 def store_blobs(contents: DataFrame, path: str, batch_id: int) -> None:

@@ -136,3 +136,21 @@ def test_photo_bytes_cross_one_exchange(spark, tmp_path):
     assert sorted(r.hash_file for r in stored.select("hash_file").collect()) == sorted(
         r.hash_file for r in every.select("hash_file").distinct().collect())
     assert "content" not in named_photos(visits).schema["photos"].dataType.elementType.names
+
+
+def test_each_photo_folder_gets_one_file(spark, tmp_path):
+    from schoolstats.sources.blobs import store_blobs, stored_blobs
+
+    # Made-up contents: 40 pictures, each uploaded ten times.
+    copies = spark.range(0, 400, numPartitions=8).select((F.col("id") % 40).cast("string").cast("binary").alias("content"))
+    photos = copies.select(F.md5("content").alias("hash_file"), "content", F.length("content").cast("long").alias("size"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store_blobs(photos, str(tmp_path), 1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored = stored_blobs(spark, str(tmp_path)).collect()
+    assert sorted(bytes(r.content) for r in stored) == sorted(str(n).encode() for n in range(40))
+    folders = list(tmp_path.glob("shelf=*/batch_id=1"))
+    assert len(folders) == len({r.hash_file[:2] for r in stored})
+    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
