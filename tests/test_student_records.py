@@ -54,3 +54,11 @@ def test_marks_cross_the_network_once(spark):
         assert plan.count("Exchange") == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark):
+    from schoolstats.operators.dealing import ROWS_PER_TASK, dealt
+
+    rows = spark.range(100)
+    assert dealt(rows, "id", 50 * ROWS_PER_TASK).rdd.getNumPartitions() == 50
+    assert sorted(r.id for r in dealt(rows, "id", 50 * ROWS_PER_TASK).collect()) == list(range(100))
