@@ -43,8 +43,9 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """One JSON document per row; NULL fields are written, not dropped."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """One JSON document per row; NULL fields are written, not dropped. Documents repeat
+    their field names, so the files are compressed (gzip)."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path, compression="gzip")
 
 
 def store_and_export(df: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schoolstats.operators import exif, ordering
 from schoolstats.operators.visits import without_photo_bytes
-from schoolstats.plans import directory, enrolment, streams, visits
+from schoolstats.plans import assessment, directory, enrolment, streams, visits
 from schoolstats.sources.dump import parse_insert_lines
 from schoolstats.sources.tables import read_table
 from tests.compare import spark_rows
@@ -110,3 +110,13 @@ def test_long_directories_are_read_and_tags_before_a_fault_kept():
         exif.read_tags(bytes(broken))
     assert len(caught.value.rows) == 4 and caught.value.start == 0
 
+
+
+def test_exported_documents_are_compressed_and_whole(spark):
+    stored = assessment.assessment_report(spark, data_dir("sf0.01"))
+    folder = stored.inputFiles()[0].rpartition("/")[0]
+    exported = spark.read.json(f"{folder}_json")
+    keys = ["pid", "level", "entity_id"]
+    assert sorted(map(tuple, exported.select(*keys).collect())) == sorted(map(tuple, stored.select(*keys).collect()))
+    assert exported.columns and set(exported.columns) == set(stored.columns)
+    assert all(f.endswith(".json.gz") for f in exported.inputFiles())
