@@ -3,7 +3,7 @@ and summarise per school."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolstats.functions import (digits_id, is_blank, is_digits, is_email, is_photo_name,
@@ -55,14 +55,14 @@ def visits_of_schools(visits: DataFrame, school: DataFrame) -> DataFrame:
     return visits.withColumn("_key", school_key()).join(ids, "_key").drop("_key")
 
 
-def normalise_visits(visits: DataFrame) -> DataFrame:
+def _header_fields() -> list[Column]:
     """Header fields cleaned: CR, LF and tab off both ends, empty to NULL; comments
     flattened to one line and cut to 500 characters; the visit date parsed."""
     comments = F.substring(F.btrim(F.regexp_replace("comments", "\n", " "), F.lit("\r\n\t")),
                            1, COMMENT_LIMIT)
     date_text = strip_controls(F.col("dateofvisit"))
-    return visits.select(
-        "submission_id", "form_type",
+    return [
+        F.col("submission_id"), F.col("form_type"),
         strip_controls(F.col("schoolid")).alias("schoolid"),
         strip_controls(F.col("name")).alias("name"),
         strip_controls(F.col("email")).alias("email"),
@@ -70,7 +70,12 @@ def normalise_visits(visits: DataFrame) -> DataFrame:
         date_text.alias("date_text"),
         parse_visit_date(date_text).alias("visit_date"),
         F.nullif(comments, F.lit("")).alias("comments"),
-        "received_at")
+        F.col("received_at")]
+
+
+def normalise_visits(visits: DataFrame) -> DataFrame:
+    """The cleaned header fields of each report."""
+    return visits.select(*_header_fields())
 
 
 def answer_entries(visits: DataFrame, questions: DataFrame) -> DataFrame:
@@ -90,19 +95,22 @@ def answer_entries(visits: DataFrame, questions: DataFrame) -> DataFrame:
     parsed = entries.select(
         "submission_id", "pos", has_bar.alias("has_bar"),
         F.substring_index("entry", "|", 1).alias("field"),
-        F.when(has_bar, F.try_element_at(F.split("entry", r"\|"), F.lit(2))).alias("answer"))
+        F.when(has_bar, F.substring_index(F.substring_index("entry", "|", 2), "|", -1)).alias("answer"))
     joined = parsed.join(fields, "field", "left")
     return joined.withColumn("ok", F.col("has_bar") & F.col("question_id").isNotNull())
 
 
-def entry_flags(entries: DataFrame) -> DataFrame:
-    """Per report: ``bad_answers`` when an entry is malformed or unknown, and
+def _entry_checks() -> list[Column]:
+    """Over a report's entries: ``bad_answers`` when one is malformed or unknown, and
     ``numeric_invalid`` when an answer to a numeric question is not digits."""
     numeric_bad = (F.col("has_bar") & (F.col("qtype") == "numeric")
                    & ~is_digits(F.col("answer")))
-    return entries.groupBy("submission_id").agg(
-        (~F.bool_and("ok")).alias("bad_answers"),
-        F.bool_or(numeric_bad).alias("numeric_invalid"))
+    return [(~F.bool_and("ok")).alias("bad_answers"), F.bool_or(numeric_bad).alias("numeric_invalid")]
+
+
+def entry_flags(entries: DataFrame) -> DataFrame:
+    """``bad_answers`` and ``numeric_invalid`` of each report with entries."""
+    return entries.groupBy("submission_id").agg(*_entry_checks())
 
 
 def parse_answers(entries: DataFrame) -> DataFrame:
@@ -114,9 +122,8 @@ def parse_answers(entries: DataFrame) -> DataFrame:
             .agg(F.max_by("answer", "pos").alias("answer")))
 
 
-def validate_visits(visits: DataFrame, entries: DataFrame) -> DataFrame:
-    """Form checks per report, as a sorted ``reasons`` array and ``accepted``."""
-    flags = entry_flags(entries)
+def _form_reasons() -> Column:
+    """Form checks that a report fails, given its ``numeric_invalid``."""
     photo_bad = F.coalesce(F.exists("photos", lambda p: ~is_photo_name(p["filename"])),
                            F.lit(False))
     checks = [
@@ -126,32 +133,44 @@ def validate_visits(visits: DataFrame, entries: DataFrame) -> DataFrame:
         ("numeric_invalid", F.coalesce(F.col("numeric_invalid"), F.lit(False))),
         ("photo_invalid", photo_bad),
     ]
-    reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks])))
-    return (visits.join(flags, "submission_id", "left")
-            .select("submission_id", reasons.alias("reasons"),
-                    F.coalesce(F.col("bad_answers"), F.lit(False)).alias("bad_answers"),
-                    "schoolid", "photos"))
-
-
-def visit_outcomes(visits: DataFrame, entries: DataFrame, answers: DataFrame,
-                   school: DataFrame) -> DataFrame:
-    """Outcome of every report: the form checks plus ``unknown_school`` and
-    ``bad_answers``; accepted reports also count their answers and photos."""
-    checked = validate_visits(visits, entries)
+    return F.array(*[F.when(c, F.lit(n)) for n, c in checks])
+
+
+def validate_visits(visits: DataFrame, entries: DataFrame) -> DataFrame:
+    """The form checks that each report fails, as a sorted ``reasons`` array."""
+    return (visits.join(entry_flags(entries), "submission_id", "left")
+            .select("submission_id", F.array_sort(F.array_compact(_form_reasons())).alias("reasons")))
+
+
+def judged_visits(visits: DataFrame, entries: DataFrame, school: DataFrame) -> DataFrame:
+    """Whole reports with the ``reasons`` to reject them (the form checks,
+    ``unknown_school`` and ``bad_answers``), ``accepted`` and their ``answers``: one per
+    question, the entry that comes last winning; none where an entry is bad.
+
+    Entries are gathered per report once, for the checks and the answers alike, so all
+    that is stored of a report comes from one row.
+    """
+    gathered = entries.groupBy("submission_id").agg(*_entry_checks(), F.sort_array(
+        F.collect_list(F.struct("question_id", "pos", "answer"))).alias("_entries"))
     ids = school.select(F.col("id").alias("_sid")).distinct().withColumn("_known", F.lit(True))
-    per_answers = answers.groupBy("submission_id").agg(F.count(F.lit(1)).alias("_n_answers"))
-    rows = (checked.withColumn("_sid", digits_id(F.col("schoolid")))
-            .join(ids, "_sid", "left").join(per_answers, "submission_id", "left"))
+    rows = (visits.join(gathered, "submission_id", "left")
+            .withColumn("_sid", digits_id(F.col("schoolid"))).join(ids, "_sid", "left"))
     extra = F.array(F.when(F.col("_known").isNull(), F.lit("unknown_school")),
                     F.when(F.col("bad_answers"), F.lit("bad_answers")))
-    reasons = F.array_sort(F.array_compact(F.concat("reasons", extra)))
-    accepted = F.size(reasons) == 0
-    return rows.select(
-        "submission_id", accepted.alias("accepted"), reasons.alias("reasons"),
-        F.when(accepted, F.coalesce("_n_answers", F.lit(0))).otherwise(0).cast("long")
-        .alias("num_answers"),
-        F.when(accepted, F.coalesce(F.size("photos"), F.lit(0))).otherwise(0).cast("long")
-        .alias("num_photos"))
+    last = F.filter("_entries", lambda e, i: ~e["question_id"].eqNullSafe(F.get("_entries", i + 1)["question_id"]))
+    answers = F.transform(last, lambda e: F.struct(e["question_id"].alias("question_id"), e["answer"].alias("answer")))
+    return (rows.select(*visits.columns, F.array_sort(F.array_compact(F.concat(_form_reasons(), extra))).alias("reasons"),
+                        F.when(~F.col("bad_answers"), answers).alias("answers"))
+            .withColumn("accepted", F.size("reasons") == 0))
+
+
+def visit_outcomes(judged: DataFrame) -> DataFrame:
+    """Outcome of every report; accepted reports also count their answers and photos."""
+    def count(items: str) -> Column:
+        return F.when(F.col("accepted") & F.col(items).isNotNull(), F.size(items)).otherwise(0).cast("long")
+
+    return judged.select("submission_id", "accepted", "reasons", count("answers").alias("num_answers"),
+                         count("photos").alias("num_photos"))
 
 
 def visit_totals(visits: DataFrame) -> DataFrame:
@@ -219,10 +238,8 @@ def questionnaire(questions: DataFrame) -> DataFrame:
 def stored_visits(visits: DataFrame) -> DataFrame:
     """Visit rows as stored: the report id as a stable visit id, the school id as a
     long, normalised header fields, arrival time and moderation flag."""
-    normalised = normalise_visits(visits).drop("form_type")
-    flags = visits.select("submission_id", (F.coalesce(F.col("verified") == "Y", F.lit(False)))
-                          .alias("verified"))
-    return normalised.join(flags, "submission_id").select(
+    verified = F.coalesce(F.col("verified") == "Y", F.lit(False)).alias("verified")
+    return visits.select(*_header_fields(), verified).select(
         F.col("submission_id").alias("visit_id"), digits_id(F.col("schoolid")).alias("school_id"),
         "name", "email", "telephone", "date_text", "visit_date", "comments", "received_at",
         "verified")

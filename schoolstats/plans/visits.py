@@ -41,8 +41,7 @@ class Reports:
             "submission_id", "school_id")
 
     def outcomes(self) -> DataFrame:
-        entries = self.entries()
-        return ops.visit_outcomes(self.visits, entries, ops.parse_answers(entries), self.src.school)
+        return ops.visit_outcomes(ops.judged_visits(self.visits, self.entries(), self.src.school))
 
 
 def survey_questionnaire(spark: SparkSession, root: str) -> DataFrame:

@@ -79,20 +79,20 @@ def store_visit_batch(batch: DataFrame, batch_id: int, school: DataFrame, questi
     if earlier is not None:
         visits = visits.join(earlier.select("submission_id"), "submission_id", "left_anti")
     visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
-    entries = ops.answer_entries(visits, questions)
-    answers = ops.parse_answers(entries)
-    outcomes = ops.visit_outcomes(visits, entries, answers, school).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = outcomes.where(F.col("accepted")).select("submission_id")
-    good = visits.join(accepted, "submission_id", "left_semi")
-
-    _write_batch(answers.join(accepted, "submission_id", "left_semi"), f"{out}/answers", batch_id)
+    judged = ops.judged_visits(visits, ops.answer_entries(visits, questions), school).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    outcomes = ops.visit_outcomes(judged)
+    # A report without an id has an outcome only.
+    known = judged.where(F.col("submission_id").isNotNull())
+    good = known.where("accepted")
+
+    _write_batch(good.select("submission_id", F.inline("answers")), f"{out}/answers", batch_id)
     _write_batch(photo_ops.photo_uploads(good), f"{out}/photos", batch_id)
-    _write_batch(visits.join(outcomes.where(~F.col("accepted")).select("submission_id", "reasons"),
-                             "submission_id"), f"{out}/rejected", batch_id)
+    _write_batch(known.where("NOT accepted").select(*visits.columns, "reasons"), f"{out}/rejected", batch_id)
     _write_batch(outcomes, f"{out}/outcomes", batch_id)
     _write_batch(outcome_counts(outcomes), f"{out}/outcome_counts", batch_id)
     _write_batch(ops.stored_visits(good), f"{out}/visits", batch_id)
-    outcomes.unpersist()
+    judged.unpersist()
     visits.unpersist()
 
 
@@ -133,8 +133,7 @@ def run_outcome_counts(spark: SparkSession, folder: str, pattern: str, school: D
     """Count accepted reports and rejection reasons of every new report, without
     storing the reports."""
     def count(batch: DataFrame, batch_id: int) -> None:
-        entries = ops.answer_entries(batch, questions)
-        outcomes = ops.visit_outcomes(batch, entries, ops.parse_answers(entries), school)
+        outcomes = ops.visit_outcomes(ops.judged_visits(batch, ops.answer_entries(batch, questions), school))
         _write_batch(outcome_counts(outcomes), f"{out}/outcome_counts", batch_id)
 
     reports = ops.without_photo_bytes(visit_stream(spark, folder, pattern, max_files))

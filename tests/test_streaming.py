@@ -154,3 +154,9 @@ def test_each_photo_folder_gets_one_file(spark, tmp_path):
     folders = list(tmp_path.glob("shelf=*/batch_id=1"))
     assert len(folders) == len({r.hash_file[:2] for r in stored})
     assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_entries_of_a_report_are_gathered_once(spark):
+    outcomes = Reports(spark, data_dir("sf0.01")).outcomes()
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
