@@ -67,10 +67,12 @@ def store_blobs(contents: DataFrame, path: str, batch_id: int) -> None:
     """Add the contents (hash_file, content, size) that the store at ``path`` lacks.
 
     A batch that is repeated writes the same files again. With nothing new, contents
-    are read for their hashes only.
+    are read for their hashes only. They are hashed once for all lookups.
     """
-    missing = missing_blobs(contents.select("hash_file"), path, batch_id).persist()
+    names = contents.select("hash_file").distinct().persist()
+    missing = missing_blobs(names, path, batch_id).persist()
     if not missing.isEmpty():
         (chosen_blobs(contents, missing).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("shelf", "batch_id").parquet(path))
     missing.unpersist()
+    names.unpersist()

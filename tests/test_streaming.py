@@ -156,6 +156,24 @@ def test_each_photo_folder_gets_one_file(spark, tmp_path):
     assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
 
 
+def test_photos_are_hashed_once_for_all_lookups(spark, tmp_path):
+    from schoolstats.sources.blobs import store_blobs, stored_blobs
+
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(number):
+        hashed.add(1)
+        return f"{number % 20:02x}{number % 20}.jpg"
+
+    # Made-up contents. Each photo is named for the lookups and once more when it is stored.
+    photos = spark.range(200).select(name.asNondeterministic()("id").alias("hash_file"),
+                                     F.lit(b"x").alias("content"), F.lit(1).cast("long").alias("size"))
+    store_blobs(photos, str(tmp_path), 1)
+    assert stored_blobs(spark, str(tmp_path)).count() == 20
+    assert hashed.value == 400
+
+
 def test_entries_of_a_report_are_gathered_once(spark):
     outcomes = Reports(spark, data_dir("sf0.01")).outcomes()
     plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
